@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB) for the jobs whose result SQL can state; filled in per job module."""
+
+
+def reference_sql() -> dict[str, str]:
+    return {}
