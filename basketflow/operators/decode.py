@@ -34,12 +34,17 @@ def decode(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) ->
     return parsed.select(*keep, *cols)
 
 
+def is_json_object(text: Column) -> Column:
+    """True when the text is one valid JSON object (not an array, scalar or broken text)."""
+    return F.json_object_keys(text).isNotNull()
+
+
 def event_time_text(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """The event-time text as found and its parsed instant, for messages that are JSON objects."""
-    text = F.from_json(json_value(value), T.StructType([T.StructField("event_time", T.StringType())]))
-    return (raw.select(*keep, text.alias("_t")).filter(F.col("_t").isNotNull())
-            .select(*keep, F.col("_t.event_time").alias("event_time_text"),
-                    parse_utc_instant(F.col("_t.event_time")).alias("event_time")))
+    schema = T.StructType([T.StructField("event_time", T.StringType())])
+    objects = raw.select(*keep, json_value(value).alias("_v")).filter(is_json_object(F.col("_v")))
+    return (objects.select(*keep, F.from_json("_v", schema)["event_time"].alias("event_time_text"))
+            .withColumn("event_time", parse_utc_instant(F.col("event_time_text"))))
 
 
 def to_money(text: Column) -> Column:
