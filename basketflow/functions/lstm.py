@@ -40,15 +40,15 @@ def init_params(hidden: int, outputs: int = 3, seed: int = 0) -> np.ndarray:
 
 
 def _sigmoid(z):
-    return 1.0 / (1.0 + np.exp(-z))
+    return np.reciprocal(np.exp(-z) + z.dtype.type(1))
 
 
 def forward(theta: np.ndarray, x: np.ndarray, hidden: int, outputs: int = 3, keep: bool = False):
     """Predictions for ``x`` of shape (batch, steps); with ``keep`` also the per-step cache."""
     w_ih, w_hh, b_ih, b_hh, v, b_out = unpack(theta, hidden, outputs)
     batch, steps = x.shape
-    h = np.zeros((batch, hidden))
-    c = np.zeros((batch, hidden))
+    h = np.zeros((batch, hidden), dtype=theta.dtype)
+    c = np.zeros((batch, hidden), dtype=theta.dtype)
     cache = []
     for t in range(steps):
         z = x[:, t:t + 1] @ w_ih.T + h @ w_hh.T + b_ih + b_hh
@@ -66,13 +66,20 @@ def forward(theta: np.ndarray, x: np.ndarray, hidden: int, outputs: int = 3, kee
     return (out, h, cache) if keep else out
 
 
-def loss_and_grad(theta: np.ndarray, x: np.ndarray, y: np.ndarray, hidden: int):
-    """Sum of squared errors over the batch and its gradient (backpropagation through time)."""
+def loss_and_grad(theta: np.ndarray, x: np.ndarray, y: np.ndarray, hidden: int, dtype=np.float32):
+    """Sum of squared errors over the batch and its gradient (backpropagation through time).
+
+    The pass runs in ``dtype`` (single precision by default, as the model is usually trained);
+    the loss and gradient are returned in double precision for summing across partitions.
+    """
+    theta = theta.astype(dtype, copy=False)
+    x = x.astype(dtype, copy=False)
+    y = y.astype(dtype, copy=False)
     outputs = y.shape[1]
     w_ih, w_hh, b_ih, b_hh, v, b_out = unpack(theta, hidden, outputs)
     out, h_last, cache = forward(theta, x, hidden, outputs, keep=True)
     err = out - y
-    loss = float(np.sum(err * err))
+    loss = float(np.sum(err.astype(np.float64) ** 2))
     d_out = 2.0 * err
     g_v = d_out.T @ h_last
     g_bout = d_out.sum(axis=0)
@@ -92,7 +99,7 @@ def loss_and_grad(theta: np.ndarray, x: np.ndarray, y: np.ndarray, hidden: int):
         g_b += dz.sum(axis=0)
         dh = dz @ w_hh
     grad = np.concatenate([g_wih.ravel(), g_whh.ravel(), g_b, g_b, g_v.ravel(), g_bout])
-    return loss, grad
+    return loss, grad.astype(np.float64)
 
 
 @dataclass
@@ -120,13 +127,13 @@ class Adam:
 
 
 def train_local(x: np.ndarray, y: np.ndarray, hidden: int = 64, epochs: int = 50, lr: float = 1e-3,
-                seed: int = 0) -> tuple[np.ndarray, list[tuple[int, float]]]:
+                seed: int = 0, dtype=np.float32) -> tuple[np.ndarray, list[tuple[int, float]]]:
     """Full-batch training on one group's samples; returns parameters and (epoch, mean loss)."""
     theta = init_params(hidden, y.shape[1], seed)
     opt = Adam(lr=lr)
     history = []
     for epoch in range(epochs):
-        loss, grad = loss_and_grad(theta, x, y, hidden)
+        loss, grad = loss_and_grad(theta, x, y, hidden, dtype)
         denom = x.shape[0] * y.shape[1]
         history.append((epoch, loss / denom))
         theta = opt.step(theta, grad / denom)

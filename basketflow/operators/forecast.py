@@ -24,7 +24,7 @@ LOOKBACK, HORIZON, HIDDEN = 6, 3, 64
 EPOCHS, LEARNING_RATE = 50, 1e-3
 REPORT_EVERY = 10
 # Samples per training partition: enough work per task to outweigh the task's overhead.
-SAMPLES_PER_PARTITION = 4096
+SAMPLES_PER_PARTITION = 1024
 
 _GRAD_SCHEMA = T.StructType([
     T.StructField("model", T.LongType()),

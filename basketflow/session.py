@@ -15,6 +15,9 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.json.enablePartialResults": "true",
     "spark.ui.enabled": "false",
+    # Python tasks run one per core; one BLAS thread each avoids oversubscribing the cores.
+    "spark.executorEnv.OPENBLAS_NUM_THREADS": "1",
+    "spark.executorEnv.OMP_NUM_THREADS": "1",
 }
 
 
@@ -64,3 +67,4 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def table_path(source_dir: str, name: str) -> str:
     """Path of a named table inside a folder of tables."""
     return f"{source_dir.rstrip('/')}/{name}.parquet"
+

@@ -116,38 +116,50 @@ def placed_processed_join(placed: DataFrame, processed: DataFrame, within: str =
 
 
 def dedup_within(stream: DataFrame, horizon_seconds: int = 600, key: str = "event_id",
-                 time_col: str = "ingest_time") -> DataFrame:
+                 time_col: str = "ingest_time", buckets: int = 256) -> DataFrame:
     """Drop a row if a kept row with the same key is at most ``horizon_seconds`` older (or equal).
 
-    Rows are taken in ``time_col`` order. State per key is the time of its last kept row and is
-    removed once the watermark passes that time plus the horizon, so state stays bounded by
-    the keys seen within one horizon.
+    Rows are taken in ``time_col`` order, so a copy re-sent later than the horizon after the kept
+    one is kept again. Keys are spread over ``buckets`` hash buckets; each bucket's state maps
+    its keys to the time of their last kept row. Entries are dropped once the watermark passes
+    that time plus the horizon, so state holds only the keys seen within one horizon. The bucket
+    count is part of the checkpointed state and must stay the same across restarts.
     """
     schema = stream.schema
     horizon_us = horizon_seconds * 1_000_000
-    state_schema = T.StructType([T.StructField("last_kept_us", T.LongType())])
+    state_schema = T.StructType([T.StructField("keys", T.ArrayType(T.StringType())),
+                                 T.StructField("kept_us", T.ArrayType(T.LongType()))])
+    out_cols = [f.name for f in schema.fields]
 
-    def keep_first(k, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def keep_first(bucket, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last = dict(zip(state.get[0], state.get[1])) if state.exists else {}
+        watermark_us = state.getCurrentWatermarkMs() * 1000
         if state.hasTimedOut:
+            last = {k: t for k, t in last.items() if t + horizon_us >= watermark_us}
+        else:
+            parts = [f for f in frames if len(f)]
+            if parts:
+                pdf = pd.concat(parts, ignore_index=True)
+                times = pd.to_datetime(pdf[time_col], utc=True).astype("int64").to_numpy() // 1000
+                order = np.lexsort((times, pdf[key].to_numpy()))
+                keys = pdf[key].to_numpy()[order]
+                keep = np.zeros(len(pdf), dtype=bool)
+                for j, (k, t) in enumerate(zip(keys, times[order])):
+                    prev = last.get(k)
+                    if prev is None or t - prev > horizon_us:
+                        keep[order[j]] = True
+                        last[k] = int(t)
+                yield pdf.loc[keep, out_cols]
+            last = {k: t for k, t in last.items() if t + horizon_us >= watermark_us}
+        if last:
+            state.update((list(last.keys()), list(last.values())))
+            state.setTimeoutTimestamp(max((max(last.values()) + horizon_us) // 1000 + 1, watermark_us // 1000 + 1))
+        else:
             state.remove()
-            return
-        pdf = pd.concat(list(frames), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values(time_col, kind="stable", ignore_index=True)
-        times = pd.to_datetime(pdf[time_col], utc=True).astype("int64").to_numpy() // 1000
-        last = state.get[0] if state.exists else None
-        keep = np.zeros(len(pdf), dtype=bool)
-        for i, t in enumerate(times):
-            if last is None or t - last > horizon_us:
-                keep[i] = True
-                last = int(t)
-        state.update((last,))
-        state.setTimeoutTimestamp((last + horizon_us) // 1000 + 1)
-        yield pdf[keep]
 
     return (stream.filter(F.col(key).isNotNull())
             .withWatermark(time_col, f"{horizon_seconds} seconds")
-            .groupBy(key)
+            .withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+            .groupBy("_bucket")
             .applyInPandasWithState(keep_first, schema, state_schema, "append",
                                     GroupStateTimeout.EventTimeTimeout))
