@@ -261,7 +261,11 @@ def zone_forecasts(zone_series: DataFrame, keys: tuple[str, ...] = ("city", "zon
                     "prediction": pred.astype(float)})
         return pd.DataFrame(out)
 
-    return zone_series.groupBy(*keys).applyInPandas(per_zone, schema)
+    # One task per zone where possible: an explicit partition count is not coalesced by adaptive
+    # execution, and the grouping reuses this hash partitioning without another shuffle.
+    zones = zone_series.select(*keys).distinct().count()
+    parts = max(1, min(zones, 4 * zone_series.sparkSession.sparkContext.defaultParallelism))
+    return zone_series.repartition(parts, *keys).groupBy(*keys).applyInPandas(per_zone, schema)
 
 
 def training_samples(series: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ quantity is a JSON integer >= 0. The rules are three-valued as in SQL: a NULL ch
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from basketflow.schemas import BRONZE_COLUMNS, LINE_SCHEMA
@@ -61,9 +63,21 @@ def with_flags(bronze: DataFrame) -> DataFrame:
     return flag_orders(parse_items(bronze))
 
 
+_observations = itertools.count()
+
+
 def to_silver(bronze: DataFrame) -> DataFrame:
-    """Valid orders only, with the helper columns kept. No deduplication, trimming or case change."""
-    return with_flags(bronze).filter(is_valid())
+    """Valid orders only, with the helper columns kept. No deduplication, trimming or case change.
+
+    The flagged rows pass through an observation that counts rows checked and rows kept. Besides
+    reporting data quality, it keeps the optimizer from pushing the validity filter below the
+    projection that parses the items, so each item is parsed once per row.
+    """
+    flagged = with_flags(bronze).withColumn("_valid", is_valid())
+    name = f"silver_validation_{next(_observations)}"
+    observed = flagged.observe(name, F.count(F.lit(1)).alias("rows_checked"),
+                               F.count_if(F.col("_valid")).alias("rows_valid"))
+    return observed.filter(F.col("_valid")).drop("_valid")
 
 
 def line_sum(parsed: Column | str = "items_parsed") -> Column:

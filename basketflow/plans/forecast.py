@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketflow.operators import forecast as fc
 from basketflow.operators.series import demand_series, latest, preview, sequences, sequences_gap_filled
 from basketflow.plans import inputs
-from basketflow.session import run_folder
+from basketflow.session import checkpoint_root, run_folder
 from basketflow.sources.sinks import write_table
 from basketflow.sources.tables import read_table
 
@@ -52,9 +53,11 @@ def gold_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def save_model(spark: SparkSession, model: fc.Model, path: str) -> None:
-    """Keep trained weights as a one-row table: hidden size and the flat parameter vector."""
-    rows = [(int(model.hidden), int(model.outputs), [float(v) for v in model.theta])]
-    write_table(spark.createDataFrame(rows, "hidden int, outputs int, theta array<double>"), path)
+    """Keep trained weights as a one-row table: sizes, the flat parameter vector, the loss curve."""
+    rows = [(int(model.hidden), int(model.outputs), [float(v) for v in model.theta],
+             [(int(e), float(v)) for e, v in model.history])]
+    schema = "hidden int, outputs int, theta array<double>, history array<struct<epoch:int,loss:double>>"
+    write_table(spark.createDataFrame(rows, schema), path)
 
 
 def load_model(spark: SparkSession, path: str) -> fc.Model:
@@ -62,27 +65,53 @@ def load_model(spark: SparkSession, path: str) -> fc.Model:
     return fc.Model(np.asarray(row["theta"]), row["hidden"], row["outputs"])
 
 
-def _trained(spark: SparkSession, source_dir: str, job: str):
-    s = series(spark, source_dir).persist()
+def series_fingerprint(s: DataFrame) -> str:
+    """A digest of the series' contents, to find a model trained on exactly this series."""
+    row = s.agg(F.count(F.lit(1)).alias("n"),
+                F.sum(F.xxhash64("time", "order_count") % 1000000007).alias("h")).first()
+    return f"{row['n']}-{row['h']}"
+
+
+def trained_model(spark: SparkSession, s: DataFrame) -> tuple[fc.Model, str]:
+    """The forecaster for a series, trained once and kept under the shared checkpoint folder.
+
+    Models are stored per series fingerprint and training settings, so the training, forecast and
+    report jobs over the same series share one set of weights.
+    """
+    key = f"lstm-h{fc.HIDDEN}-e{fc.EPOCHS}-{series_fingerprint(s)}"
+    path = f"{checkpoint_root(spark)}/basketflow/models/{key}"
+    try:
+        saved = read_table(spark, path)
+        row = saved.first()
+        curve = saved.select(F.explode("history").alias("h")).select("h.*").collect()
+        return fc.Model(np.asarray(row["theta"]), row["hidden"], row["outputs"],
+                        [(int(r["epoch"]), float(r["loss"])) for r in curve]), path
+    except AnalysisException:
+        pass
     model = fc.fit(sequences(s))
-    path = run_folder(spark, job) + "/model"
     save_model(spark, model, path)
+    return model, path
+
+
+def _trained(spark: SparkSession, source_dir: str):
+    s = series(spark, source_dir).persist()
+    model, path = trained_model(spark, s)
     return s, model, path
 
 
 def forecast_train(spark: SparkSession, source_dir: str) -> DataFrame:
-    s, model, _ = _trained(spark, source_dir, "forecast_train")
+    s, model, _ = _trained(spark, source_dir)
     s.unpersist()
     return fc.training_curve(spark, model)
 
 
 def forecast_next_windows(spark: SparkSession, source_dir: str) -> DataFrame:
-    s, _, path = _trained(spark, source_dir, "forecast_next")
+    s, _, path = _trained(spark, source_dir)
     return fc.forecast(s, load_model(spark, path))
 
 
 def forecast_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    s, _, path = _trained(spark, source_dir, "forecast_report")
+    s, _, path = _trained(spark, source_dir)
     return fc.forecast_report(s, load_model(spark, path))
 
 
