@@ -9,7 +9,7 @@ from basketflow.operators import fulfilment, reports
 from basketflow.operators.dedup import dedup
 from basketflow.operators.lines import order_lines as explode_lines, with_catalog
 from basketflow.operators.series import demand_windows as windows_of
-from basketflow.operators.silver import quarantine_split, with_flags
+from basketflow.operators.silver import quarantine_split, to_silver, with_flags
 from basketflow.plans import inputs, sql_tables
 from basketflow.schemas import BRONZE_COLUMNS
 from basketflow.session import run_folder, table_path
@@ -76,13 +76,18 @@ def unknown_items_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.unknown_items_report(inputs.silver(spark, source_dir), inputs.catalog(spark, source_dir))
 
 
+def recent_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid recent orders. The time filter runs first, so it reaches the Parquet scan."""
+    rows = reports.recent(inputs.bronze(spark, source_dir), inputs.REPORT_AS_OF, inputs.REPORT_MINUTES)
+    return to_silver(rows)
+
+
 def recent_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = reports.recent(inputs.silver(spark, source_dir), inputs.REPORT_AS_OF, inputs.REPORT_MINUTES)
-    return rows.select("event_id", "order_id", "city", "event_time")
+    return recent_silver(spark, source_dir).select("event_id", "order_id", "city", "event_time")
 
 
 def recent_orders_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.recent_orders_per_city(inputs.silver(spark, source_dir), inputs.REPORT_AS_OF,
+    return reports.recent_orders_per_city(recent_silver(spark, source_dir), inputs.REPORT_AS_OF,
                                           inputs.REPORT_MINUTES)
 
 
@@ -212,7 +217,7 @@ def report_folder(as_of) -> str:
 
 def recent_city_orders_export(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_folder(spark, "recent_city_orders_export")
-    counts = reports.recent_orders_per_city(inputs.silver(spark, source_dir), inputs.REPORT_AS_OF,
+    counts = reports.recent_orders_per_city(recent_silver(spark, source_dir), inputs.REPORT_AS_OF,
                                             inputs.REPORT_MINUTES)
     path = export_report(counts, root, report_folder(inputs.REPORT_AS_OF))
     return read_report(spark, path, "city string, total_orders bigint")
