@@ -375,3 +375,42 @@ FROM item_catalog c FULL OUTER JOIN last_line s ON c.item_id = s.item_id"""
 
 DEDUP_EVENTS_COUNT = """
 SELECT count(DISTINCT event_id)::BIGINT AS n FROM bronze_orders WHERE event_id IS NOT NULL"""
+
+# Placed-order messages decoded and validated in SQL, then lines per category through the catalog.
+LINES_PER_CATEGORY_FROM_MESSAGES = f"""
+WITH decoded AS (
+  SELECT {_text('payment_method')} AS payment_method, {_int('item_count')} AS item_count,
+         CASE WHEN {_OBJ} AND json_type({_MSG}, '$.items') = 'ARRAY'
+              THEN CAST(json_extract({_MSG}, '$.items') AS JSON[]) END AS items
+  FROM order_messages WHERE topic = 'orders.placed'
+),
+valid AS (
+  SELECT items FROM decoded
+  WHERE payment_method IS NOT NULL AND items IS NOT NULL AND item_count = len(items)
+    AND coalesce(list_bool_and(list_transform(items, lambda x:
+          CASE WHEN json_type(x) = 'OBJECT'
+               THEN coalesce(json_type(x, '$.quantity') IN ('BIGINT', 'UBIGINT')
+                             AND try_cast(json_extract_string(x, '$.quantity') AS INTEGER) >= 0, false)
+               ELSE false END)), true)
+),
+lines AS (SELECT json_extract_string(unnest(items), '$.item_id') AS item_id FROM valid)
+SELECT c.category, count(*)::BIGINT AS item_order_count
+FROM lines l JOIN item_catalog c ON l.item_id = c.item_id GROUP BY c.category"""
+
+
+def _money(expr: str) -> str:
+    return (f"CASE WHEN json_type({expr}) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR') THEN "
+            f"try_cast(round(try_cast(json_extract_string({expr}, '$') AS DECIMAL(38, 10)), 2) AS DECIMAL(10, 2)) END")
+
+
+# The partner-order contract's scalar columns (the nested products are checked in Spark tests).
+CONFORM_PLACED_SCALARS = f"""
+SELECT msg_offset, {_text('event_id')} AS event_id, {_text('event_type')} AS event_type,
+       {_instant('event_time', False)} AS event_time, {_instant('ingestion_time', False)} AS ingestion_time,
+       {_text('source_system')} AS source_system, {_text('order_id')} AS order_id,
+       {_text('customer_id')} AS customer_id, {_text('city')} AS city, {_text('store_id')} AS store_id,
+       {_text('payment_method')} AS payment_method, {_text('order_channel')} AS order_channel,
+       CASE WHEN {_OBJ} THEN {_money("json_extract(" + _MSG + ", '$.total_amount')")} END AS total_amount,
+       CASE WHEN {_OBJ} THEN {_money("json_extract(" + _MSG + ", '$.discount_amount')")} END AS discount_amount,
+       CASE WHEN {_OBJ} THEN len(CAST(json_extract({_MSG}, '$.order_items') AS JSON[])) END AS n_items
+FROM order_messages WHERE topic = 'orders.placed.v2'"""

@@ -41,7 +41,8 @@ CASES = {
     "parse_event_time": (messages.parse_event_time, ref.PARSE_EVENT_TIME),
     "conform_processed_contract": (messages.conform_processed_contract, ref.CONFORM_PROCESSED_CONTRACT),
     "conform_delivered_contract": (messages.conform_delivered_contract, ref.CONFORM_DELIVERED_CONTRACT),
-    "lines_per_category_from_messages": (messages.lines_per_category_from_messages, None),
+    "lines_per_category_from_messages": (messages.lines_per_category_from_messages,
+                                         ref.LINES_PER_CATEGORY_FROM_MESSAGES),
     "read_catalog_json": (catalog.read_catalog_json, ref.READ_CATALOG_JSON),
     "catalog_publish": (catalog.catalog_publish, ref.CATALOG_PUBLISH),
     "catalog_price_changes": (catalog.catalog_price_changes, ref.CATALOG_PRICE_CHANGES),
@@ -88,3 +89,11 @@ def _odd_folder() -> str:
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables next to the scale folders")
     return odd
+
+
+def test_partner_contract_scalars_match_sql(spark, sf_dir, duck):
+    from pyspark.sql import functions as F
+    df = messages.conform_placed_contract(spark, sf_dir)
+    scalars = df.select(*[c for c in df.columns if c != "order_items"], F.size("order_items").alias("n"))
+    scalars = scalars.withColumn("n", F.when(F.col("n") >= 0, F.col("n")))
+    assert_same_rows(scalars, duck.execute(ref.CONFORM_PLACED_SCALARS).fetchall())
