@@ -8,15 +8,16 @@ as epoch values, so results do not depend on the DuckDB time zone.
 
 # Valid bronze rows: payment present, items present, item_count = number of items, and every
 # item a JSON object whose quantity is a JSON integer in [0, 2^31).
-VALID_ORDERS = """
-valid AS (
-  SELECT * FROM bronze_orders
-  WHERE payment_method IS NOT NULL AND items IS NOT NULL AND item_count = len(items)
+VALID_PREDICATE = """(payment_method IS NOT NULL AND items IS NOT NULL AND item_count = len(items)
     AND coalesce(list_bool_and(list_transform(items, lambda x:
           CASE WHEN json_valid(x) AND json_type(x) = 'OBJECT'
                THEN coalesce(json_type(x, '$.quantity') IN ('BIGINT', 'UBIGINT')
                              AND try_cast(json_extract_string(x, '$.quantity') AS INTEGER) >= 0, false)
-               ELSE false END)), true)
+               ELSE false END)), true))"""
+
+VALID_ORDERS = f"""
+valid AS (
+  SELECT * FROM bronze_orders WHERE {VALID_PREDICATE}
 )"""
 
 # One row per line of a valid row, with its 1-based position.
@@ -414,3 +415,44 @@ SELECT msg_offset, {_text('event_id')} AS event_id, {_text('event_type')} AS eve
        CASE WHEN {_OBJ} THEN {_money("json_extract(" + _MSG + ", '$.discount_amount')")} END AS discount_amount,
        CASE WHEN {_OBJ} THEN len(CAST(json_extract({_MSG}, '$.order_items') AS JSON[])) END AS n_items
 FROM order_messages WHERE topic = 'orders.placed.v2'"""
+
+FAULT_SUMMARY_DAILY = f"""
+WITH flagged AS (
+  SELECT ingest_time, coalesce({VALID_PREDICATE}, false) AS ok,
+         order_amount <> coalesce(list_sum(list_transform(items, lambda x:
+             CASE WHEN json_valid(x) AND json_type(x, '$.line_total') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+                  THEN CAST(json_extract_string(x, '$.line_total') AS DOUBLE) END)), 0) AS wrong
+  FROM bronze_orders
+)
+SELECT CAST(timezone('UTC', ingest_time) AS DATE) AS ingest_date, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE ok)::BIGINT AS valid, count(*) FILTER (WHERE NOT ok)::BIGINT AS invalid,
+       count(*) FILTER (WHERE ok AND wrong)::BIGINT AS amount_mismatch
+FROM flagged GROUP BY 1"""
+
+STAMP_DELIVERED_TIME = f"""
+WITH p AS (
+  SELECT event_id, event_time,
+         epoch_us(event_time) + (60 + floor({_H.format(k='event_id', s='processed')} * 60)) * 1000000 AS p_us
+  FROM bronze_orders
+)
+SELECT event_id, event_time, to_timestamp(p_us / 1e6) AS order_processed_time,
+       to_timestamp((p_us + (600 + floor({_H.format(k='event_id', s='delivered')} * 300)) * 1000000) / 1e6) AS delivered_time
+FROM p"""
+
+_QTY_OK = ("(json_valid(x) AND json_type(x) = 'OBJECT' AND json_type(x, '$.quantity') IN ('BIGINT', 'UBIGINT') "
+           "AND try_cast(json_extract_string(x, '$.quantity') AS INTEGER) IS NOT NULL)")
+
+QUARANTINE_INVALID_ORDERS = f"""
+WITH tagged AS (
+  SELECT *, list_sort(list_filter([
+      CASE WHEN item_count IS NULL OR (items IS NOT NULL AND item_count <> len(items)) THEN 'count_mismatch' END,
+      CASE WHEN items IS NULL THEN 'missing_items' END,
+      CASE WHEN payment_method IS NULL THEN 'missing_payment' END,
+      CASE WHEN coalesce(list_bool_or(list_transform(items, lambda x: CASE WHEN {_QTY_OK}
+           THEN try_cast(json_extract_string(x, '$.quantity') AS INTEGER) < 0 ELSE false END)), false)
+           THEN 'negative_quantity' END,
+      CASE WHEN coalesce(list_bool_or(list_transform(items, lambda x: NOT {_QTY_OK})), false)
+           THEN 'unknown_quantity' END], lambda r: r IS NOT NULL)) AS reasons
+  FROM bronze_orders
+)
+SELECT * FROM tagged WHERE len(reasons) > 0"""

@@ -35,6 +35,9 @@ CASES = {
     "check_order_amount": (reports.check_order_amount, ref.CHECK_ORDER_AMOUNT),
     "dedup_silver_orders": (reports.dedup_silver_orders, ref.DEDUP_SILVER_ORDERS),
     "stamp_processed_time": (reports.stamp_processed_time, ref.STAMP_PROCESSED_TIME),
+    "stamp_delivered_time": (reports.stamp_delivered_time, ref.STAMP_DELIVERED_TIME),
+    "fault_summary_daily": (reports.fault_summary_daily, ref.FAULT_SUMMARY_DAILY),
+    "quarantine_invalid_orders": (reports.quarantine_invalid_orders, ref.QUARANTINE_INVALID_ORDERS),
     "local_event_time": (reports.local_event_time, ref.LOCAL_EVENT_TIME),
     "read_table_snapshot": (reports.read_table_snapshot, ref.READ_TABLE_SNAPSHOT),
     "fulfilment_latency_per_order": (reports.fulfilment_latency_per_order, ref.FULFILMENT_LATENCY_PER_ORDER),
@@ -72,7 +75,7 @@ def test_matches_reference_sql(spark, sf_dir, duck, name):
     assert_same_rows(job(spark, sf_dir), duck.execute(sql).fetchall())
 
 
-@pytest.mark.parametrize("name", ["revenue_per_city_day", "silver_flags", "order_lines", "lines_per_city_category",
+@pytest.mark.parametrize("name", ["revenue_per_city_day", "silver_flags", "quarantine_invalid_orders", "order_lines", "lines_per_city_category",
                                   "parse_event_time", "conform_processed_contract", "read_catalog_json",
                                   "catalog_merge", "training_sequences", "order_status_upsert"])
 def test_odd_tables_match_reference_sql(spark, name):
@@ -97,3 +100,9 @@ def test_partner_contract_scalars_match_sql(spark, sf_dir, duck):
     scalars = df.select(*[c for c in df.columns if c != "order_items"], F.size("order_items").alias("n"))
     scalars = scalars.withColumn("n", F.when(F.col("n") >= 0, F.col("n")))
     assert_same_rows(scalars, duck.execute(ref.CONFORM_PLACED_SCALARS).fetchall())
+
+
+def test_restamped_arrival_matches_sql(spark, sf_dir, duck):
+    from pyspark.sql import functions as F
+    out = reports.restamp_arrival_time(spark, sf_dir).select("event_id", (F.unix_micros("event_time") / 1e6).alias("t"))
+    assert_same_rows(out, duck.execute(ref.RESTAMP_ARRIVAL_TIME_EPOCH).fetchall())
