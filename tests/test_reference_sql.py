@@ -75,15 +75,23 @@ def test_matches_reference_sql(spark, sf_dir, duck, name):
     assert_same_rows(job(spark, sf_dir), duck.execute(sql).fetchall())
 
 
-@pytest.mark.parametrize("name", ["revenue_per_city_day", "silver_flags", "quarantine_invalid_orders", "order_lines", "lines_per_city_category",
-                                  "parse_event_time", "conform_processed_contract", "read_catalog_json",
-                                  "catalog_merge", "training_sequences", "order_status_upsert"])
+@pytest.mark.parametrize("name", sorted(ACTIVE))
 def test_odd_tables_match_reference_sql(spark, name):
     folder = _odd_folder()
     job, sql = ACTIVE[name]
+    if name in TIE_ANY:
+        # Rows tied on the ordering may keep any one copy: compare the key and the ordering value.
+        cols = TIE_ANY[name]
+        got = job(spark, folder).select(*cols)
+        want = duck_for(folder).execute(f"SELECT {', '.join(cols)} FROM ({sql})").fetchall()
+        assert_same_rows(got, want)
+        return
     assert_same_rows(job(spark, folder), duck_for(folder).execute(sql).fetchall())
 
 
+TIE_ANY = {"dedup_silver_orders": ["event_id", "ingest_time"]}
+
+
 def _odd_folder() -> str:
     import os
     from tests.conftest import data_root
