@@ -47,21 +47,28 @@ def forward(theta: np.ndarray, x: np.ndarray, hidden: int, outputs: int = 3, kee
     """Predictions for ``x`` of shape (batch, steps); with ``keep`` also the per-step cache."""
     w_ih, w_hh, b_ih, b_hh, v, b_out = unpack(theta, hidden, outputs)
     batch, steps = x.shape
+    h2 = 2 * hidden
+    w_in = w_ih[:, 0]
+    w_rec = np.ascontiguousarray(w_hh.T)
+    bias = b_ih + b_hh
     h = np.zeros((batch, hidden), dtype=theta.dtype)
     c = np.zeros((batch, hidden), dtype=theta.dtype)
     cache = []
     for t in range(steps):
-        z = x[:, t:t + 1] @ w_ih.T + h @ w_hh.T + b_ih + b_hh
-        i = _sigmoid(z[:, :hidden])
-        f = _sigmoid(z[:, hidden:2 * hidden])
-        g = np.tanh(z[:, 2 * hidden:3 * hidden])
-        o = _sigmoid(z[:, 3 * hidden:])
+        z = h @ w_rec
+        z += x[:, t:t + 1] * w_in
+        z += bias
+        gates = np.empty_like(z)
+        gates[:, :h2] = _sigmoid(z[:, :h2])
+        gates[:, 3 * hidden:] = _sigmoid(z[:, 3 * hidden:])
+        gates[:, h2:3 * hidden] = np.tanh(z[:, h2:3 * hidden])
+        i, f, g, o = (gates[:, :hidden], gates[:, hidden:h2], gates[:, h2:3 * hidden], gates[:, 3 * hidden:])
         c_prev, h_prev = c, h
         c = f * c_prev + i * g
         tc = np.tanh(c)
         h = o * tc
         if keep:
-            cache.append((x[:, t:t + 1], h_prev, c_prev, i, f, g, o, tc))
+            cache.append((x[:, t:t + 1], h_prev, c_prev, gates, tc))
     out = h @ v.T + b_out
     return (out, h, cache) if keep else out
 
@@ -88,12 +95,18 @@ def loss_and_grad(theta: np.ndarray, x: np.ndarray, y: np.ndarray, hidden: int,
     g_b = np.zeros_like(b_ih)
     dh = d_out @ v
     dc_next = np.zeros_like(h_last)
-    for x_t, h_prev, c_prev, i, f, g, o, tc in reversed(cache):
-        do = dh * tc
-        dc = dc_next + dh * o * (1.0 - tc * tc)
-        di, dg, df = dc * g, dc * i, dc * c_prev
+    h2, h3 = 2 * hidden, 3 * hidden
+    dz = np.empty((x.shape[0], 4 * hidden), dtype=theta.dtype)
+    for x_t, h_prev, c_prev, gates, tc in reversed(cache):
+        i, f, g, o = gates[:, :hidden], gates[:, hidden:h2], gates[:, h2:h3], gates[:, h3:]
+        dc = dh * o
+        dc *= 1.0 - tc * tc
+        dc += dc_next
+        dz[:, :hidden] = dc * g * i * (1.0 - i)
+        dz[:, hidden:h2] = dc * c_prev * f * (1.0 - f)
+        dz[:, h2:h3] = dc * i * (1.0 - g * g)
+        dz[:, h3:] = dh * tc * o * (1.0 - o)
         dc_next = dc * f
-        dz = np.concatenate([di * i * (1.0 - i), df * f * (1.0 - f), dg * (1.0 - g * g), do * o * (1.0 - o)], axis=1)
         g_wih += dz.T @ x_t
         g_whh += dz.T @ h_prev
         g_b += dz.sum(axis=0)

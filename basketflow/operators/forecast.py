@@ -30,7 +30,7 @@ _GRAD_SCHEMA = T.StructType([
     T.StructField("model", T.LongType()),
     T.StructField("n", T.LongType()),
     T.StructField("loss", T.DoubleType()),
-    T.StructField("grad", T.ArrayType(T.DoubleType())),
+    T.StructField("grad", T.BinaryType()),
 ])
 
 
@@ -100,9 +100,10 @@ def fit_many(samples: DataFrame, hidden: int = HIDDEN, epochs: int = EPOCHS, lr:
                         a[2] += g
                     else:
                         acc[int(key)] = [len(part), loss, g]
+            # Gradients travel as raw float64 bytes: one small binary value per model and partition.
             yield pd.DataFrame({"model": list(acc), "n": [a[0] for a in acc.values()],
                                 "loss": [a[1] for a in acc.values()],
-                                "grad": [a[2] for a in acc.values()]})
+                                "grad": [a[2].astype(np.float64).tobytes() for a in acc.values()]})
 
         rows = samples.mapInPandas(grads, _GRAD_SCHEMA).collect()
         bc.unpersist()
@@ -111,7 +112,7 @@ def fit_many(samples: DataFrame, hidden: int = HIDDEN, epochs: int = EPOCHS, lr:
             t = totals.setdefault(r["model"], [0, 0.0, np.zeros_like(thetas[r["model"]])])
             t[0] += r["n"]
             t[1] += r["loss"]
-            t[2] += np.asarray(r["grad"])
+            t[2] += np.frombuffer(r["grad"], dtype=np.float64)
         for k, (n, loss, g) in totals.items():
             denom = n * HORIZON
             history[k].append((epoch, loss / denom))

@@ -73,13 +73,16 @@ def series_fingerprint(s: DataFrame) -> str:
 
 
 def trained_model(spark: SparkSession, s: DataFrame) -> tuple[fc.Model, str]:
-    """The forecaster for a series, trained once and kept under the shared checkpoint folder.
+    """The forecaster for a series, trained once per application and kept under the shared
+    checkpoint folder.
 
-    Models are stored per series fingerprint and training settings, so the training, forecast and
-    report jobs over the same series share one set of weights.
+    Models are stored per application, series fingerprint and training settings, so the training,
+    forecast and report jobs of one application over the same series share one set of weights,
+    and a new application trains afresh.
     """
+    app = spark.sparkContext.applicationId
     key = f"lstm-h{fc.HIDDEN}-e{fc.EPOCHS}-{series_fingerprint(s)}"
-    path = f"{checkpoint_root(spark)}/basketflow/models/{key}"
+    path = f"{checkpoint_root(spark)}/basketflow/models/{app}/{key}"
     try:
         saved = read_table(spark, path)
         row = saved.first()

@@ -86,15 +86,18 @@ def processed_orders(spark: SparkSession, source: str, layout: Layout, publish:
                      ) -> list[StreamingQuery]:
     """Placed orders → processed table, stamped 60–119 s after placement; optionally republished.
 
-    The processed rows are also sent as keyed JSON (key = order id) to the processed channel,
+    The table keeps the decoded fields except items. The stamped records are also sent as keyed
+    JSON (key = order id, NULL fields omitted) to the processed channel,
     from a second query with its own checkpoint, so a replay publishes nothing twice.
     """
     placed = placed_stream(spark, source, kafka_options=kafka_options)
-    processed = with_processed_time(placed).select(*PROCESSED_COLUMNS)
+    stamped = with_processed_time(placed)
+    processed = stamped.select(*PROCESSED_COLUMNS)
     queries = [write_stream(processed, layout.table("processed"), layout.checkpoint("processed"),
                             trigger=TRIGGER, available_now=available_now)]
     if publish:
-        messages = encode(processed, key="order_id").select(
+        # The published message carries the whole decoded record, items included.
+        messages = encode(stamped, key="order_id").select(
             F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
         queries.append(write_events(messages, layout.checkpoint("processed_publish"),
                                     channel=layout.channel(PROCESSED_CHANNEL), kafka_options=kafka_options,

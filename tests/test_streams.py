@@ -114,11 +114,11 @@ def test_processed_and_delivered_stamps_follow_the_channel(spark, small_dir):
 
 
 def test_republished_values_decode_to_the_rows(spark, small_dir):
+    from basketflow.operators.fulfilment import with_processed_time
     channel = streams.republish_processed_events(spark, small_dir)
-    processed = streams.processed_orders_stream(spark, small_dir)
-    schema = processed.schema
-    decoded = channel.select(F.from_json("value", schema, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
-                                                           "timeZone": "UTC"}).alias("r")).select("r.*")
-    assert rows_of(decoded.collect()) == rows_of(processed.collect())
+    expected = with_processed_time(inputs.placed_events(spark, small_dir, keep=()))
+    decoded = channel.select(F.from_json("value", expected.schema, {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
+                                                                    "timeZone": "UTC"}).alias("r")).select("r.*")
+    assert rows_of(decoded.collect()) == rows_of(expected.collect())
     keys = channel.filter(F.col("key").isNotNull()).count()
-    assert keys == processed.filter(F.col("order_id").isNotNull()).count()
+    assert keys == expected.filter(F.col("order_id").isNotNull()).count()
