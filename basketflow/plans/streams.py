@@ -140,7 +140,7 @@ def stream_demand_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = _layout(spark, "stream_demand_windows")
     stream = read_table_stream(spark, inputs.bronze_path(source_dir), inputs.bronze(spark, source_dir).schema)
     _finish(stateful.upsert_sink(stateful.demand_window_counts(stream), lay.table("windows"),
-                                 lay.checkpoint("windows"), available_now=True))
+                                 lay.checkpoint("windows"), ["window_start"], available_now=True))
     return stateful.read_upserts(spark, lay.table("windows"), ["window_start"]).select(
         "window_start", "window_end", "order_count")
 
@@ -149,7 +149,7 @@ def stream_city_line_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = _layout(spark, "stream_city_lines")
     stream = read_table_stream(spark, inputs.bronze_path(source_dir), inputs.bronze(spark, source_dir).schema)
     _finish(stateful.upsert_sink(stateful.city_line_counts(stream), lay.table("cities"),
-                                 lay.checkpoint("cities"), available_now=True))
+                                 lay.checkpoint("cities"), ["city"], available_now=True))
     return stateful.read_upserts(spark, lay.table("cities"), ["city"])
 
 
@@ -157,7 +157,8 @@ def order_status_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = _layout(spark, "order_status")
     records = read_table_stream(spark, inputs.messages_path(source_dir), MESSAGE_SCHEMA)
     status = stateful.current_status(stateful.status_events(records))
-    _finish(stateful.upsert_sink(status, lay.table("status"), lay.checkpoint("status"), available_now=True))
+    _finish(stateful.upsert_sink(status, lay.table("status"), lay.checkpoint("status"), ["order_id"],
+                                 available_now=True))
     return stateful.read_upserts(spark, lay.table("status"), ["order_id"]).select(
         "order_id", "status", "status_time", "source_topic", "events")
 

@@ -17,7 +17,7 @@ from basketflow.functions.encoding import encode
 from basketflow.operators.decode import decode
 from basketflow.operators.fulfilment import with_arrival_time, with_delivered_time, with_ingest_time, with_processed_time
 from basketflow.operators.silver import to_silver
-from basketflow.schemas import BRONZE_SCHEMA, EVENT_COLUMNS, PROCESSED_COLUMNS, TOPIC_PLACED
+from basketflow.schemas import BRONZE_SCHEMA, PROCESSED_COLUMNS, TOPIC_PLACED
 from basketflow.sources.messages import read_topic_stream
 from basketflow.sources.sinks import write_events, write_stream
 from basketflow.sources.tables import read_table_stream
@@ -135,4 +135,3 @@ def stamp_stream(spark: SparkSession, bronze_path: str, layout: Layout, availabl
                         available_now=available_now)
 
 
-EVENT_COLUMNS_WITH_OFFSET = ["msg_offset"] + EVENT_COLUMNS

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -23,13 +24,22 @@ from basketflow.operators.silver import to_silver
 from basketflow.schemas import TOPIC_DELIVERED, TOPIC_PROCESSED
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOT_COLUMN = "upto"
 
 
-def upsert_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool = False,
-                trigger: str = "2 seconds") -> StreamingQuery:
-    """Write an update-mode stream as a keyed upsert log under ``path``."""
+def upsert_sink(df: DataFrame, path: str, checkpoint: str, keys: list[str], available_now: bool = False,
+                trigger: str = "2 seconds", compact_every: int = 50) -> StreamingQuery:
+    """Write an update-mode stream as a keyed upsert log under ``path``.
+
+    Micro-batch ``b`` goes to ``path/log/batch_id=b`` (overwritten on replay). Every
+    ``compact_every`` batches the current rows are written to ``path/snapshot/upto=b``, so
+    readers only combine the latest snapshot with the batches after it.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/log/{BATCH_COLUMN}={batch_id}")
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            current = read_upserts(batch.sparkSession, path, keys, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{path}/snapshot/{SNAPSHOT_COLUMN}={batch_id}")
 
     writer = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
@@ -37,9 +47,31 @@ def upsert_sink(df: DataFrame, path: str, checkpoint: str, available_now: bool =
     return writer.start()
 
 
-def read_upserts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current rows of an upsert log: per key, the row written by the latest micro-batch."""
-    log = spark.read.parquet(path)
+def _latest_snapshot(spark: SparkSession, path: str, upto: int | None) -> int | None:
+    try:
+        snaps = spark.read.parquet(f"{path}/snapshot")
+    except AnalysisException:
+        return None
+    if upto is not None:
+        snaps = snaps.filter(F.col(SNAPSHOT_COLUMN) < upto)
+    return snaps.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+
+
+def read_upserts(spark: SparkSession, path: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """Current rows of an upsert log: per key, the row written by the latest micro-batch.
+
+    Only the latest snapshot and the log batches after it are read (partition pruning on the
+    batch id); ``upto`` limits the view to batches up to and including that id.
+    """
+    log = spark.read.parquet(f"{path}/log")
+    snap_id = _latest_snapshot(spark, path, upto)
+    if snap_id is not None:
+        log = log.filter(F.col(BATCH_COLUMN) > snap_id)
+        snap = (spark.read.parquet(f"{path}/snapshot").filter(F.col(SNAPSHOT_COLUMN) == snap_id)
+                .withColumnRenamed(SNAPSHOT_COLUMN, BATCH_COLUMN))
+        log = log.unionByName(snap.select(*log.columns))
+    if upto is not None:
+        log = log.filter(F.col(BATCH_COLUMN) <= upto)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH_COLUMN))
     return log.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col("_v." + c).alias(c) for c in values])

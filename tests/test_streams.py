@@ -14,7 +14,6 @@ from basketflow.schemas import BRONZE_COLUMNS, EVENT_COLUMNS
 from basketflow.session import run_folder
 from basketflow.sources.sinks import run_to_end, write_stream
 from basketflow.sources.tables import read_table, read_table_stream
-from basketflow.streaming import ingest
 from basketflow.streaming.ingest import Layout
 from tests.conftest import rows_of
 
@@ -122,3 +121,27 @@ def test_republished_values_decode_to_the_rows(spark, small_dir):
     assert rows_of(decoded.collect()) == rows_of(expected.collect())
     keys = channel.filter(F.col("key").isNotNull()).count()
     assert keys == expected.filter(F.col("order_id").isNotNull()).count()
+
+
+def test_running_counts_survive_compaction_and_restart(spark, small_dir):
+    from basketflow.operators.reports import lines_per_city
+    from basketflow.streaming.stateful import city_line_counts, read_upserts, upsert_sink
+    lay = Layout(run_folder(spark, "compaction_test"))
+    bronze = inputs.bronze(spark, small_dir)
+    landing = lay.table("landing")
+    # Split the table into five files so the stream sees several micro-batches.
+    parts = bronze.randomSplit([1.0] * 5, seed=3)
+    parts[0].write.parquet(landing)
+
+    def run():
+        stream = read_table_stream(spark, landing, bronze.schema, max_files_per_trigger=1)
+        run_to_end(upsert_sink(city_line_counts(stream), lay.table("cities"), lay.checkpoint("cities"), ["city"],
+                               available_now=True, compact_every=2))
+
+    run()
+    for p in parts[1:]:
+        p.write.mode("append").parquet(landing)
+    run()
+    got = read_upserts(spark, lay.table("cities"), ["city"])
+    assert rows_of(got.collect()) == rows_of(lines_per_city(to_silver(bronze)).collect())
+    assert spark.read.parquet(lay.table("cities") + "/snapshot").select("upto").distinct().count() >= 1
