@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import threading
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.operators.decode import conform, decode
 from basketflow.operators.silver import to_silver
 from basketflow.schemas import TOPIC_DELIVERED, TOPIC_PLACED, TOPIC_PROCESSED
-from basketflow.session import table_path
+from basketflow.session import checkpoint_root, table_path
 from basketflow.sources.messages import read_topic
-from basketflow.sources.tables import load
+from basketflow.sources.sinks import write_table
+from basketflow.sources.tables import load, read_table
 
 UTC = dt.timezone.utc
 # Report parameters: the instant the scheduled city report runs for, and its lookback.
@@ -25,8 +29,26 @@ def bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return load(spark, source_dir, "bronze_orders")
 
 
+_silver_lock = threading.Lock()
+
+
 def silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    return to_silver(bronze(spark, source_dir))
+    """The silver table of a bronze table, validated once per application and then reused.
+
+    The first job that needs silver validates bronze (parsing every item once) and stores the
+    result under the shared checkpoint folder, keyed by the application and by the bronze files
+    it read; later jobs read the stored table, with its parsed lines, instead of parsing again.
+    New or replaced bronze files give a new key, so a stored table never goes stale.
+    """
+    source = bronze(spark, source_dir)
+    digest = hashlib.sha1("\n".join(sorted(source.inputFiles())).encode("utf-8")).hexdigest()[:16]
+    path = f"{checkpoint_root(spark)}/basketflow/silver/{spark.sparkContext.applicationId}/{digest}"
+    with _silver_lock:
+        try:
+            return read_table(spark, path)
+        except AnalysisException:
+            write_table(to_silver(source), path)
+            return read_table(spark, path)
 
 
 def catalog(spark: SparkSession, source_dir: str) -> DataFrame:

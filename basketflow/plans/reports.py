@@ -9,7 +9,7 @@ from basketflow.operators import fulfilment, reports
 from basketflow.operators.dedup import dedup
 from basketflow.operators.lines import order_lines as explode_lines, with_catalog
 from basketflow.operators.series import demand_windows as windows_of
-from basketflow.operators.silver import quarantine_split, to_silver, with_flags
+from basketflow.operators.silver import quarantine_split, with_flags
 from basketflow.plans import inputs, sql_tables
 from basketflow.schemas import BRONZE_COLUMNS
 from basketflow.session import run_folder, table_path
@@ -77,9 +77,8 @@ def unknown_items_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recent_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Valid recent orders. The time filter runs first, so it reaches the Parquet scan."""
-    rows = reports.recent(inputs.bronze(spark, source_dir), inputs.REPORT_AS_OF, inputs.REPORT_MINUTES)
-    return to_silver(rows)
+    """Valid recent orders; the time filter reaches the scan of the stored silver table."""
+    return reports.recent(inputs.silver(spark, source_dir), inputs.REPORT_AS_OF, inputs.REPORT_MINUTES)
 
 
 def recent_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,6 +197,7 @@ def _stored_silver(spark: SparkSession, source_dir: str, job: str) -> str:
     return path
 
 
+
 def sql_lines_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     sql_tables.register_tables(spark, table_path(source_dir, "item_catalog"),
                                _stored_silver(spark, source_dir, "sql_lines_per_category"))
