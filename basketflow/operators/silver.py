@@ -120,7 +120,16 @@ def quarantine_split(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The quarantine keeps the bronze columns plus ``reasons``; a row is valid iff it has none.
     """
-    tagged = with_flags(bronze).withColumn("reasons", failure_reasons(bronze))
+    tagged = tag_reasons(bronze)
     good = tagged.filter(F.size("reasons") == 0).drop("reasons")
     bad = tagged.filter(F.size("reasons") > 0).select(*BRONZE_COLUMNS, "reasons")
     return good, bad
+
+
+SPLIT_COLUMN = "split"
+
+
+def tag_reasons(bronze: DataFrame) -> DataFrame:
+    """Bronze with parsed lines, flags, ``reasons`` and ``split`` ('silver' or 'quarantine')."""
+    tagged = with_flags(bronze).withColumn("reasons", failure_reasons(bronze))
+    return tagged.withColumn(SPLIT_COLUMN, F.when(F.size("reasons") == 0, "silver").otherwise("quarantine"))

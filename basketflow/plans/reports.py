@@ -9,7 +9,7 @@ from basketflow.operators import fulfilment, reports
 from basketflow.operators.dedup import dedup
 from basketflow.operators.lines import order_lines as explode_lines, with_catalog
 from basketflow.operators.series import demand_windows as windows_of
-from basketflow.operators.silver import quarantine_split, with_flags
+from basketflow.operators.silver import SPLIT_COLUMN, tag_reasons, with_flags
 from basketflow.plans import inputs, sql_tables
 from basketflow.schemas import BRONZE_COLUMNS
 from basketflow.session import run_folder, table_path
@@ -224,9 +224,11 @@ def recent_city_orders_export(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def quarantine_invalid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Valid rows to silver and invalid rows with every failed rule to a quarantine table."""
-    root = run_folder(spark, "quarantine")
-    good, bad = quarantine_split(inputs.bronze(spark, source_dir))
-    write_table(bad, root + "/quarantine")
-    write_table(good, root + "/silver")
-    return read_table(spark, root + "/quarantine")
+    """Valid rows to silver and invalid rows with every failed rule to a quarantine table.
+
+    Both tables come out of one pass over bronze: the rows are written partitioned by their
+    split, so ``…/split=silver`` is the silver table and ``…/split=quarantine`` the quarantine.
+    """
+    root = run_folder(spark, "quarantine") + "/orders"
+    write_table(tag_reasons(inputs.bronze(spark, source_dir)), root, partition_by=[SPLIT_COLUMN])
+    return read_table(spark, f"{root}/{SPLIT_COLUMN}=quarantine").select(*BRONZE_COLUMNS, "reasons")
