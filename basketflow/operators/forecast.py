@@ -77,17 +77,15 @@ def prepare_samples(samples: DataFrame, model_col: str | None = None) -> DataFra
 def fit_many(samples: DataFrame, hidden: int = HIDDEN, epochs: int = EPOCHS, lr: float = LEARNING_RATE,
              seed: int = 7) -> dict[int, Model]:
     """Train one model per value of ``model`` in prepared samples; full-batch Adam."""
-    spark = samples.sparkSession
-    sc = spark.sparkContext
     keys = [r["model"] for r in samples.select("model").distinct().collect()]
     thetas = {k: lstm.init_params(hidden, HORIZON, seed + int(k)) for k in keys}
     opts = {k: lstm.Adam(lr=lr) for k in keys}
     history: dict[int, list[tuple[int, float]]] = {k: [] for k in keys}
     for epoch in range(epochs):
-        bc = sc.broadcast(thetas)
+        # The current parameters travel with the task closure (one small copy per task).
+        current = {k: v.astype(np.float32) for k, v in thetas.items()}
 
-        def grads(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            params = bc.value
+        def grads(batches: Iterator[pd.DataFrame], params=current) -> Iterator[pd.DataFrame]:
             acc: dict[int, list] = {}
             for pdf in batches:
                 for key, part in pdf.groupby("model"):
@@ -106,7 +104,6 @@ def fit_many(samples: DataFrame, hidden: int = HIDDEN, epochs: int = EPOCHS, lr:
                                 "grad": [a[2].astype(np.float64).tobytes() for a in acc.values()]})
 
         rows = samples.mapInPandas(grads, _GRAD_SCHEMA).collect()
-        bc.unpersist()
         totals: dict[int, list] = {}
         for r in rows:
             t = totals.setdefault(r["model"], [0, 0.0, np.zeros_like(thetas[r["model"]])])
