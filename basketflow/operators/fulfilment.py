@@ -87,3 +87,36 @@ def placed_processed_pairs(placed: DataFrame, processed: DataFrame, within: str
             & (F.col("processed_time") <= F.col("placed_time") + F.expr(f"INTERVAL {within}")))
     return a.join(b, cond, "inner").select("order_id", "city", "placed_time", "processed_time",
                                            "processing_status", "processed_offset")
+
+
+FUNNEL_STAGES = [  # (output column, status topic's status column, status value)
+    ("processed", "processing_status", "PROCESSED"),
+    ("failed", "processing_status", "FAILED"),
+    ("delivered", "delivery_status", "DELIVERED"),
+    ("cancelled", "delivery_status", "CANCELLED"),
+    ("returned", "delivery_status", "RETURNED"),
+]
+
+
+def order_funnel_daily(placed: DataFrame, processed: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per UTC day of placement: orders placed, and how many reached each fulfilment status.
+
+    An order is placed on the day of its earliest placed event time (orders without one are left
+    out); it counts for a status when any of its status events carries that status (upper-cased).
+    Status events are reduced to one row of flags per order before the join.
+    """
+    from basketflow.functions.timefmt import utc_date
+
+    orders = (placed.filter(F.col("order_id").isNotNull()).groupBy("order_id")
+              .agg(F.min("event_time").alias("placed_time"))
+              .filter(F.col("placed_time").isNotNull()))
+    p = processed.select("order_id", F.upper("processing_status").alias("processing_status"))
+    d = delivered.select("order_id", F.upper("delivery_status").alias("delivery_status"))
+    flags_p = p.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        *[F.max((F.col(c) == v).cast("int")).alias(name) for name, c, v in FUNNEL_STAGES if c == "processing_status"])
+    flags_d = d.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        *[F.max((F.col(c) == v).cast("int")).alias(name) for name, c, v in FUNNEL_STAGES if c == "delivery_status"])
+    joined = orders.join(flags_p, "order_id", "left").join(flags_d, "order_id", "left")
+    return (joined.groupBy(utc_date(F.col("placed_time")).alias("day"))
+            .agg(F.count(F.lit(1)).alias("placed"),
+                 *[F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name) for name, _, _ in FUNNEL_STAGES]))

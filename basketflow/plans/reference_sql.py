@@ -456,3 +456,23 @@ WITH tagged AS (
   FROM bronze_orders
 )
 SELECT * FROM tagged WHERE len(reasons) > 0"""
+
+ORDER_FUNNEL_DAILY = "WITH " + PLACED + """,
+orders AS (
+  SELECT order_id, min(event_time) AS placed_time FROM placed WHERE order_id IS NOT NULL GROUP BY order_id
+  HAVING min(event_time) IS NOT NULL
+),
+flags AS (
+  SELECT order_id,
+         max(CASE WHEN topic = 'orders.processed' AND status = 'PROCESSED' THEN 1 ELSE 0 END) AS processed,
+         max(CASE WHEN topic = 'orders.processed' AND status = 'FAILED' THEN 1 ELSE 0 END) AS failed,
+         max(CASE WHEN topic = 'orders.delivered' AND status = 'DELIVERED' THEN 1 ELSE 0 END) AS delivered,
+         max(CASE WHEN topic = 'orders.delivered' AND status = 'CANCELLED' THEN 1 ELSE 0 END) AS cancelled,
+         max(CASE WHEN topic = 'orders.delivered' AND status = 'RETURNED' THEN 1 ELSE 0 END) AS returned
+  FROM status WHERE order_id IS NOT NULL GROUP BY order_id
+)
+SELECT CAST(timezone('UTC', o.placed_time) AS DATE) AS day, count(*)::BIGINT AS placed,
+       coalesce(sum(f.processed), 0)::BIGINT AS processed, coalesce(sum(f.failed), 0)::BIGINT AS failed,
+       coalesce(sum(f.delivered), 0)::BIGINT AS delivered, coalesce(sum(f.cancelled), 0)::BIGINT AS cancelled,
+       coalesce(sum(f.returned), 0)::BIGINT AS returned
+FROM orders o LEFT JOIN flags f ON o.order_id = f.order_id GROUP BY 1"""

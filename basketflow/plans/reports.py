@@ -232,3 +232,8 @@ def quarantine_invalid_orders(spark: SparkSession, source_dir: str) -> DataFrame
     root = run_folder(spark, "quarantine") + "/orders"
     write_table(tag_reasons(inputs.bronze(spark, source_dir)), root, partition_by=[SPLIT_COLUMN])
     return read_table(spark, f"{root}/{SPLIT_COLUMN}=quarantine").select(*BRONZE_COLUMNS, "reasons")
+
+
+def order_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    processed, delivered = inputs.status_events(spark, source_dir)
+    return fulfilment.order_funnel_daily(inputs.placed_events(spark, source_dir), processed, delivered)

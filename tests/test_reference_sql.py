@@ -41,6 +41,7 @@ CASES = {
     "local_event_time": (reports.local_event_time, ref.LOCAL_EVENT_TIME),
     "read_table_snapshot": (reports.read_table_snapshot, ref.READ_TABLE_SNAPSHOT),
     "fulfilment_latency_per_order": (reports.fulfilment_latency_per_order, ref.FULFILMENT_LATENCY_PER_ORDER),
+    "order_funnel_daily": (reports.order_funnel_daily, ref.ORDER_FUNNEL_DAILY),
     "parse_event_time": (messages.parse_event_time, ref.PARSE_EVENT_TIME),
     "conform_processed_contract": (messages.conform_processed_contract, ref.CONFORM_PROCESSED_CONTRACT),
     "conform_delivered_contract": (messages.conform_delivered_contract, ref.CONFORM_DELIVERED_CONTRACT),
