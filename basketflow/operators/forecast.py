@@ -237,12 +237,12 @@ def zone_forecasts(zone_series: DataFrame, keys: tuple[str, ...] = ("city", "zon
     Zones with fewer than 9 windows are absent.
     """
     key_fields = [zone_series.schema[k] for k in keys]
-    schema = T.StructType(key_fields + [T.StructField("step", T.IntegerType()), T.StructField("time", T.TimestampType()),
+    schema = T.StructType(key_fields + [T.StructField("step", T.IntegerType()), T.StructField("last_us", T.LongType()),
                                         T.StructField("prediction", T.DoubleType())])
     span = LOOKBACK + HORIZON
 
     def per_zone(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("time", ignore_index=True)
+        pdf = pdf.sort_values("time_us", ignore_index=True)
         counts = pdf["order_count"].to_numpy(dtype=np.float64)
         n = len(counts)
         if n < span:
@@ -253,9 +253,8 @@ def zone_forecasts(zone_series: DataFrame, keys: tuple[str, ...] = ("city", "zon
         seed = int(np.frombuffer(key_text.encode("utf-8").ljust(8, b"\0")[:8], dtype=np.uint64)[0] % (2 ** 31))
         theta, _ = lstm.train_local(windows[:, :LOOKBACK], windows[:, LOOKBACK:], hidden, epochs, lr, seed)
         pred = lstm.forward(theta, counts[None, -LOOKBACK:], hidden, HORIZON)[0]
-        last = pd.Timestamp(pdf["time"].iloc[-1])
         out = {k: [pdf[k].iloc[0]] * HORIZON for k in keys}
-        out.update({"step": [1, 2, 3], "time": [last + pd.Timedelta(minutes=width_minutes * s) for s in (1, 2, 3)],
+        out.update({"step": [1, 2, 3], "last_us": [int(pdf["time_us"].iloc[-1])] * HORIZON,
                     "prediction": pred.astype(float)})
         return pd.DataFrame(out)
 
@@ -263,7 +262,12 @@ def zone_forecasts(zone_series: DataFrame, keys: tuple[str, ...] = ("city", "zon
     # execution, and the grouping reuses this hash partitioning without another shuffle.
     zones = zone_series.select(*keys).distinct().count()
     parts = max(1, min(zones, 4 * zone_series.sparkSession.sparkContext.defaultParallelism))
-    return zone_series.repartition(parts, *keys).groupBy(*keys).applyInPandas(per_zone, schema)
+    # Times go to pandas as epoch microseconds and come back the same way, so the session time
+    # zone never enters the arithmetic.
+    series_us = zone_series.select(*keys, F.unix_micros("time").alias("time_us"), "order_count")
+    out = series_us.repartition(parts, *keys).groupBy(*keys).applyInPandas(per_zone, schema)
+    step_us = F.col("step").cast("long") * (width_minutes * 60 * 1_000_000)
+    return out.select(*keys, "step", F.timestamp_micros(F.col("last_us") + step_us).alias("time"), "prediction")
 
 
 def training_samples(series: DataFrame) -> DataFrame:

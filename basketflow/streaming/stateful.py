@@ -172,7 +172,7 @@ def dedup_within(stream: DataFrame, horizon_seconds: int = 600, key: str = "even
             parts = [f for f in frames if len(f)]
             if parts:
                 pdf = pd.concat(parts, ignore_index=True)
-                times = pd.to_datetime(pdf[time_col], utc=True).astype("int64").to_numpy() // 1000
+                times = pdf["_t_us"].to_numpy(dtype=np.int64)
                 order = np.lexsort((times, pdf[key].to_numpy()))
                 keys = pdf[key].to_numpy()[order]
                 keep = np.zeros(len(pdf), dtype=bool)
@@ -189,8 +189,10 @@ def dedup_within(stream: DataFrame, horizon_seconds: int = 600, key: str = "even
         else:
             state.remove()
 
+    # Epoch microseconds are taken in Spark: pandas sees timestamps in the session time zone.
     return (stream.filter(F.col(key).isNotNull())
             .withWatermark(time_col, f"{horizon_seconds} seconds")
+            .withColumn("_t_us", F.unix_micros(F.col(time_col)))
             .withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
             .groupBy("_bucket")
             .applyInPandasWithState(keep_first, schema, state_schema, "append",

@@ -145,3 +145,16 @@ def test_running_counts_survive_compaction_and_restart(spark, small_dir):
     got = read_upserts(spark, lay.table("cities"), ["city"])
     assert rows_of(got.collect()) == rows_of(lines_per_city(to_silver(bronze)).collect())
     assert spark.read.parquet(lay.table("cities") + "/snapshot").select("upto").distinct().count() >= 1
+
+
+def test_stream_dedup_ignores_the_session_zone(spark, small_dir):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = streams.stream_dedup_events(spark, small_dir)
+        got = sorted((r.event_id, r.us) for r in out.select("event_id", F.unix_micros("ingest_time").alias("us")).collect())
+        rows = inputs.bronze(spark, small_dir).select("event_id", F.unix_micros("ingest_time").alias("us")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    pdf = pd.DataFrame([(r.event_id, pd.Timestamp(r.us, unit="us")) for r in rows], columns=["event_id", "ingest_time"])
+    want = sorted((k, int(t.value // 1000)) for k, t in brute_force_dedup(pdf, dt.timedelta(minutes=10)))
+    assert got == want
