@@ -128,18 +128,24 @@ def fit(samples: DataFrame, hidden: int = HIDDEN, epochs: int = EPOCHS, lr: floa
 
 
 def score(samples: DataFrame, model: Model) -> DataFrame:
-    """Add ``prediction`` (array of 3) to every sample, in the samples' own partitions."""
+    """Add ``prediction`` (array of 3) to every sample, in the samples' own partitions.
+
+    Timestamp columns cross into pandas as epoch microseconds, so no session time zone applies.
+    """
     bc = samples.sparkSession.sparkContext.broadcast(model.theta)
     hidden, outputs = model.hidden, model.outputs
-    schema = T.StructType(samples.schema.fields + [T.StructField("prediction", T.ArrayType(T.DoubleType()))])
+    stamps = {f.name for f in samples.schema.fields if isinstance(f.dataType, T.TimestampType)}
+    encoded = samples.select(*[F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in samples.columns])
+    schema = T.StructType(encoded.schema.fields + [T.StructField("prediction", T.ArrayType(T.DoubleType()))])
 
     def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         theta = bc.value
         for pdf in batches:
             out = lstm.forward(theta, _matrix(pdf["x"], LOOKBACK), hidden, outputs)
-            yield pdf.assign(prediction=list(out))
+            yield pdf.assign(prediction=list(out.astype(np.float64)))
 
-    return samples.mapInPandas(predict, schema)
+    scored = encoded.mapInPandas(predict, schema)
+    return scored.select(*[F.timestamp_micros(c).alias(c) if c in stamps else F.col(c) for c in scored.columns])
 
 
 def mse(scored: DataFrame) -> DataFrame:
