@@ -157,11 +157,17 @@ def dedup_within(stream: DataFrame, horizon_seconds: int = 600, key: str = "even
     that time plus the horizon, so state holds only the keys seen within one horizon. The bucket
     count is part of the checkpointed state and must stay the same across restarts.
     """
-    schema = stream.schema
     horizon_us = horizon_seconds * 1_000_000
     state_schema = T.StructType([T.StructField("keys", T.ArrayType(T.StringType())),
                                  T.StructField("kept_us", T.ArrayType(T.LongType()))])
-    out_cols = [f.name for f in schema.fields]
+    # Timestamps cross into pandas as epoch microseconds (pandas would see session-zone wall
+    # clocks) and are rebuilt afterwards.
+    stamps = [f.name for f in stream.schema.fields if isinstance(f.dataType, T.TimestampType)]
+    carried = [(f"{f.name}__us", T.LongType()) if f.name in stamps else (f.name, f.dataType)
+               for f in stream.schema.fields]
+    schema = T.StructType([T.StructField(n, t) for n, t in carried])
+    out_cols = [n for n, _ in carried]
+    t_us = f"{time_col}__us"
 
     def keep_first(bucket, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         last = dict(zip(state.get[0], state.get[1])) if state.exists else {}
@@ -172,7 +178,7 @@ def dedup_within(stream: DataFrame, horizon_seconds: int = 600, key: str = "even
             parts = [f for f in frames if len(f)]
             if parts:
                 pdf = pd.concat(parts, ignore_index=True)
-                times = pdf["_t_us"].to_numpy(dtype=np.int64)
+                times = pdf[t_us].to_numpy(dtype=np.int64)
                 order = np.lexsort((times, pdf[key].to_numpy()))
                 keys = pdf[key].to_numpy()[order]
                 keep = np.zeros(len(pdf), dtype=bool)
@@ -189,11 +195,12 @@ def dedup_within(stream: DataFrame, horizon_seconds: int = 600, key: str = "even
         else:
             state.remove()
 
-    # Epoch microseconds are taken in Spark: pandas sees timestamps in the session time zone.
-    return (stream.filter(F.col(key).isNotNull())
-            .withWatermark(time_col, f"{horizon_seconds} seconds")
-            .withColumn("_t_us", F.unix_micros(F.col(time_col)))
-            .withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+    watermarked = stream.filter(F.col(key).isNotNull()).withWatermark(time_col, f"{horizon_seconds} seconds")
+    for c in stamps:
+        watermarked = watermarked.withColumn(f"{c}__us", F.unix_micros(F.col(c)))
+    kept = (watermarked.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
             .groupBy("_bucket")
             .applyInPandasWithState(keep_first, schema, state_schema, "append",
                                     GroupStateTimeout.EventTimeTimeout))
+    return kept.select(*[F.timestamp_micros(F.col(f"{f.name}__us")).alias(f.name) if f.name in stamps
+                         else F.col(f.name) for f in stream.schema.fields])
