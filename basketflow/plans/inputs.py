@@ -32,8 +32,8 @@ def bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 _silver_lock = threading.Lock()
 
 
-def silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The silver table of a bronze table, validated once per application and then reused.
+def silver_path(spark: SparkSession, source_dir: str) -> str:
+    """Path of the silver table of a bronze table, validated once per application and then reused.
 
     The first job that needs silver validates bronze (parsing every item once) and stores the
     result under the shared checkpoint folder, keyed by the application and by the bronze files
@@ -45,10 +45,15 @@ def silver(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/basketflow/silver/{spark.sparkContext.applicationId}/{digest}"
     with _silver_lock:
         try:
-            return read_table(spark, path)
+            read_table(spark, path)
         except AnalysisException:
             write_table(to_silver(source), path)
-            return read_table(spark, path)
+    return path
+
+
+def silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored silver table of a bronze table (see ``silver_path``)."""
+    return read_table(spark, silver_path(spark, source_dir))
 
 
 def catalog(spark: SparkSession, source_dir: str) -> DataFrame:
