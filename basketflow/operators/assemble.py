@@ -14,32 +14,58 @@ LINE_TYPE = T.ArrayType(T.StructType([
     T.StructField("line_total", T.LongType()),
 ]))
 
+# Largest dimension that is shipped to tasks as a price lookup instead of being joined.
+MAX_LOOKUP_ROWS = 10_000
 
-def assemble_orders(silver: DataFrame, catalog: DataFrame) -> DataFrame:
+
+def assemble_orders(silver: DataFrame, catalog: DataFrame, max_lookup_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
     """Per order row (repeats kept): lines priced from the catalog, ``item_count``, ``unknown_lines``
     and ``order_amount`` (sum of known line totals, 0 if none).
 
-    Lines are priced through an ordinary join to the dimension (broadcast when it is small) and
-    regrouped per order row; an order's group holds only its own lines. Orders without lines
-    are carried separately, so no join back to the orders is needed.
+    A dimension of at most ``max_lookup_rows`` rows (counted first) is turned into a price map
+    that every task applies to its orders' lines in place: no shuffle at all. A larger dimension
+    is joined to the exploded lines instead, which are then regrouped per order row.
     """
+    prices = catalog.filter(F.col("item_id").isNotNull()).select("item_id", F.col("price").cast("int").alias("price"))
+    if prices.count() <= max_lookup_rows:
+        return _assemble_with_lookup(silver, prices)
+    return _assemble_with_join(silver, prices)
+
+
+def _priced_totals(lines):
+    return (lines,
+            F.size(lines).cast("int").alias("item_count"),
+            F.size(F.filter(lines, lambda x: x["unit_price"].isNull())).cast("int").alias("unknown_lines"),
+            F.aggregate(lines, F.lit(0).cast("long"),
+                        lambda acc, x: acc + F.coalesce(x["line_total"], F.lit(0).cast("long"))).alias("order_amount"))
+
+
+def _assemble_with_lookup(silver: DataFrame, prices: DataFrame) -> DataFrame:
+    rows = prices.collect()
+    lookup = F.map_from_arrays(F.array(*[F.lit(r["item_id"]) for r in rows]).cast("array<string>"),
+                               F.array(*[F.lit(r["price"]) for r in rows]).cast("array<int>"))
+    lines = F.transform("items_parsed", lambda p: F.struct(
+        p["item_id"].alias("item_id"), p["quantity"].alias("quantity"),
+        lookup[p["item_id"]].alias("unit_price"),
+        (lookup[p["item_id"]].cast("long") * p["quantity"]).alias("line_total")))
+    staged = silver.select("event_id", "order_id", lines.cast(LINE_TYPE).alias("lines"))
+    lines_col, count, unknown, amount = _priced_totals(F.col("lines"))
+    return staged.select("event_id", "order_id", lines_col, count, unknown, amount)
+
+
+def _assemble_with_join(silver: DataFrame, prices: DataFrame) -> DataFrame:
     rows = silver.withColumn("_rid", F.monotonically_increasing_id())
-    prices = catalog.select("item_id", F.col("price").cast("int").alias("unit_price"))
     priced = (order_lines(rows, keep=("_rid", "event_id", "order_id"))
-              .join(prices, on="item_id", how="left")
+              .join(prices.withColumnRenamed("price", "unit_price"), on="item_id", how="left")
               .withColumn("line_total", F.col("unit_price").cast("long") * F.col("quantity")))
     line = F.struct("line_no", "item_id", "quantity", "unit_price", "line_total")
-    grouped = (priced.groupBy("_rid", "event_id", "order_id")
-               .agg(F.sort_array(F.collect_list(line)).alias("_l"),
-                    F.count_if(F.col("unit_price").isNull()).cast("int").alias("unknown_lines"),
-                    F.coalesce(F.sum("line_total"), F.lit(0)).cast("long").alias("order_amount")))
-    with_lines = grouped.select(
-        "event_id", "order_id",
-        F.transform("_l", lambda p: F.struct(p["item_id"].alias("item_id"), p["quantity"].alias("quantity"),
-                                             p["unit_price"].alias("unit_price"),
-                                             p["line_total"].alias("line_total"))).alias("lines"),
-        F.size("_l").cast("int").alias("item_count"), "unknown_lines", "order_amount")
+    grouped = priced.groupBy("_rid", "event_id", "order_id").agg(F.sort_array(F.collect_list(line)).alias("_l"))
+    lines = F.transform("_l", lambda p: F.struct(
+        p["item_id"].alias("item_id"), p["quantity"].alias("quantity"),
+        p["unit_price"].alias("unit_price"), p["line_total"].alias("line_total")))
+    with_lines = grouped.select("event_id", "order_id", lines.alias("lines"))
     empty = rows.filter(F.size("items_parsed") == 0).select(
-        "event_id", "order_id", F.array().cast(LINE_TYPE).alias("lines"), F.lit(0).alias("item_count"),
-        F.lit(0).alias("unknown_lines"), F.lit(0).cast("long").alias("order_amount"))
-    return with_lines.unionByName(empty)
+        "event_id", "order_id", F.array().cast(LINE_TYPE).alias("lines"))
+    staged = with_lines.unionByName(empty)
+    lines_col, count, unknown, amount = _priced_totals(F.col("lines"))
+    return staged.select("event_id", "order_id", lines_col, count, unknown, amount)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from basketflow.plans import inputs, messages, reference_sql as ref, reports, streams
@@ -27,7 +29,8 @@ def _valid_python(row) -> bool:
     return True
 
 
-def test_assemble_orders_matches_python(spark, sf_dir):
+@pytest.mark.parametrize("lookup_rows", [10_000, 0])
+def test_assemble_orders_matches_python(spark, sf_dir, lookup_rows):
     prices = {r.item_id: r.price for r in inputs.catalog(spark, sf_dir).collect()}
     want = []
     for row in inputs.bronze(spark, sf_dir).collect():
@@ -41,7 +44,8 @@ def test_assemble_orders_matches_python(spark, sf_dir):
             lines.append((obj.get("item_id"), q, price, None if price is None else price * q))
         want.append((row.event_id, row.order_id, tuple(lines), len(lines),
                      sum(1 for x in lines if x[2] is None), sum(x[3] for x in lines if x[3] is not None)))
-    got = reports.assemble_orders(spark, sf_dir).collect()
+    from basketflow.operators.assemble import assemble_orders
+    got = assemble_orders(inputs.silver(spark, sf_dir), inputs.catalog(spark, sf_dir), lookup_rows).collect()
     assert rows_of(got) == rows_of(want)
 
 
