@@ -51,8 +51,15 @@ def silver_path(spark: SparkSession, source_dir: str) -> str:
     return path
 
 
+# Session setting: "false" makes every job validate bronze itself instead of storing silver once.
+STORE_SILVER_CONF = "basketflow.silver.store"
+
+
 def silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stored silver table of a bronze table (see ``silver_path``)."""
+    """Valid orders of a bronze table: the stored silver table (see ``silver_path``), or, with
+    ``basketflow.silver.store=false``, validated directly in the job's own plan."""
+    if spark.conf.get(STORE_SILVER_CONF, "true").lower() == "false":
+        return to_silver(bronze(spark, source_dir))
     return read_table(spark, silver_path(spark, source_dir))
 
 

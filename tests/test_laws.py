@@ -65,3 +65,13 @@ def test_line_counts_add_up(spark, sf_dir):
     assert per_city == silver.agg(F.sum("item_count")).first()[0]
     windows = reports.demand_windows(spark, sf_dir).agg(F.sum("order_count")).first()[0]
     assert windows == silver.filter(F.col("event_time").isNotNull()).count()
+
+
+def test_reports_agree_with_and_without_stored_silver(spark, small_dir):
+    stored = rows_of(reports.revenue_per_city_day(spark, small_dir).collect())
+    spark.conf.set("basketflow.silver.store", "false")
+    try:
+        direct = rows_of(reports.revenue_per_city_day(spark, small_dir).collect())
+    finally:
+        spark.conf.unset("basketflow.silver.store")
+    assert stored == direct
