@@ -192,7 +192,8 @@ def backtest(spark: SparkSession, series: DataFrame, origins: int = 3, spacing:
     every forecast has actuals. A sample belongs to an origin when its last target is at or
     before the origin; all origins' models train together in the same distributed steps.
     Output per origin and step: the origin's window time, the forecast window's time, the
-    actual count, the prediction and the absolute error.
+    actual count, the prediction and its absolute error, and for comparison the persistence
+    forecast (the origin's own count) and its absolute error.
     """
     from basketflow.operators.series import samples_from_positions, with_positions
     pos = with_positions(series).persist()
@@ -221,17 +222,22 @@ def backtest(spark: SparkSession, series: DataFrame, origins: int = 3, spacing:
                      .alias("pts"), F.max("time").alias("origin_time"))
         x = x.select(F.transform("pts", lambda p: p["v"]).alias("x"), "origin_time",
                      F.array(*[F.lit(0.0)] * HORIZON).alias("y"))
-        pred = score(x, models[o]).select("origin_time", F.posexplode("prediction").alias("_i", "prediction"))
+        pred = score(x, models[o]).select("origin_time", F.element_at("x", -1).alias("naive_prediction"),
+                                          F.posexplode("prediction").alias("_i", "prediction"))
         actual = window.filter(F.col("pos") > o).select((F.col("pos") - o).cast("int").alias("step"), "time",
                                                          F.col("order_count").cast("double").alias("actual"))
-        frames.append(pred.select("origin_time", (F.col("_i") + 1).cast("int").alias("step"), "prediction")
-                      .join(actual, "step"))
-    pos.unpersist()
+        frames.append(pred.select("origin_time", (F.col("_i") + 1).cast("int").alias("step"), "prediction",
+                                  "naive_prediction").join(actual, "step"))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out.select("origin_time", "step", "time", "actual", "prediction",
-                      F.abs(F.col("actual") - F.col("prediction")).alias("abs_error"))
+    out = out.select("origin_time", "step", "time", "actual", "prediction",
+                     F.abs(F.col("actual") - F.col("prediction")).alias("abs_error"), "naive_prediction",
+                     F.abs(F.col("actual") - F.col("naive_prediction")).alias("naive_abs_error"))
+    # The result is a few rows per origin; keep it so the cached positions can be released.
+    out = out.checkpoint(eager=True)
+    pos.unpersist()
+    return out
 
 
 def zone_forecasts(zone_series: DataFrame, keys: tuple[str, ...] = ("city", "zone"), hidden: int = HIDDEN,

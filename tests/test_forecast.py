@@ -94,5 +94,5 @@ def test_zone_forecast_has_three_steps_per_zone(spark, small_dir):
 
 def test_backtest_scores_each_origin(spark, small_dir):
     out = jobs.forecast_backtest(spark, small_dir).collect()
-    assert len(out) == 9 and all(math.isfinite(r.abs_error) for r in out)
+    assert len(out) == 9 and all(math.isfinite(r.abs_error) and math.isfinite(r.naive_abs_error) for r in out)
     assert all(r.time > r.origin_time for r in out)
