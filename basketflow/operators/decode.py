@@ -1,8 +1,9 @@
 """Decoding of raw messages into typed columns.
 
-Decoding is permissive: a mistyped field becomes NULL, unknown fields are ignored, and a value
-that is NULL or not a JSON object yields a row whose decoded columns are all NULL. One row
-comes out per message, so nothing is lost between the topic and bronze.
+Decoding is permissive: a field whose JSON type differs from the schema's becomes NULL, unknown
+fields are ignored, and a value that is NULL or not a JSON object yields a row whose decoded
+columns are all NULL. One row comes out per message, so nothing is lost between the topic and
+bronze. Payloads are parsed once into Spark's variant type and read field by field.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from basketflow.functions.timefmt import parse_utc_instant
-from basketflow.schemas import CONTRACTS, EVENT_COLUMNS, MONEY, WIRE_SCHEMA
+from basketflow.schemas import CONTRACTS, MONEY, WIRE_SCHEMA
 
 
 def json_value(value: str = "value") -> Column:
@@ -19,39 +20,74 @@ def json_value(value: str = "value") -> Column:
     return F.col(value).cast("string")
 
 
+# JSON value types as Spark's variant reports them.
+_INTEGERS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+
+def _kind(v: Column) -> Column:
+    return F.schema_of_variant(v)
+
+
+def _member(v: Column, name: str) -> Column:
+    return F.variant_get(v, f"$.{name}", "variant")
+
+
+def typed_field(v: Column, name: str, kind: T.DataType) -> Column:
+    """Field ``name`` of the JSON object ``v`` if its JSON type matches ``kind``, else NULL.
+
+    Strings must be JSON strings and integers JSON integers in range; a number is never read
+    as text, nor a numeric string as a number. A missing field or a non-object ``v`` gives NULL.
+    """
+    m = _member(v, name)
+    if isinstance(kind, T.StringType):
+        return F.when(_kind(m) == "STRING", F.variant_get(m, "$", "string"))
+    if isinstance(kind, T.IntegerType):
+        return F.when(_kind(m).isin(*_INTEGERS), F.try_variant_get(m, "$", "int"))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(F.try_variant_get(m, "$", "array<variant>"), lambda e: F.to_json(e))
+    raise TypeError(f"no strict reading for {kind}")
+
+
+def parsed_value(value: str = "value") -> Column:
+    """The payload parsed once into a variant; NULL when it is not valid JSON."""
+    return F.try_parse_json(json_value(value))
+
+
 def decode(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Placed-order messages → event columns (``event_time`` typed as a UTC instant).
 
-    ``keep`` carries record columns such as ``msg_offset`` through unchanged.
+    Each payload is parsed once; every field is read only if its JSON type is the one the wire
+    schema expects. ``items`` keeps each element as its JSON text. ``keep`` carries record
+    columns such as ``msg_offset`` through unchanged.
     """
-    parsed = raw.select(*keep, F.from_json(json_value(value), WIRE_SCHEMA).alias("_e"))
+    parsed = raw.select(*keep, parsed_value(value).alias("_v"))
+    v = F.col("_v")
     cols = []
-    for name in EVENT_COLUMNS:
-        c = F.col("_e." + name)
-        if name == "event_time":
-            c = parse_utc_instant(c)
-        cols.append(c.alias(name))
+    for field in WIRE_SCHEMA.fields:
+        if field.name == "event_time":
+            c = parse_utc_instant(typed_field(v, field.name, T.StringType()))
+        else:
+            c = typed_field(v, field.name, field.dataType)
+        cols.append(c.alias(field.name))
     return parsed.select(*keep, *cols)
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is one valid JSON object (not an array, scalar or broken text)."""
-    return F.json_object_keys(text).isNotNull()
-
-
 def event_time_text(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """The event-time text as found and its parsed instant, for messages that are JSON objects."""
-    schema = T.StructType([T.StructField("event_time", T.StringType())])
-    objects = raw.select(*keep, json_value(value).alias("_v")).filter(is_json_object(F.col("_v")))
-    return (objects.select(*keep, F.from_json("_v", schema)["event_time"].alias("event_time_text"))
+    parsed = raw.select(*keep, parsed_value(value).alias("_v"))
+    objects = parsed.filter(F.coalesce(_kind(F.col("_v")).startswith("OBJECT"), F.lit(False)))
+    return (objects.select(*keep, typed_field(F.col("_v"), "event_time", T.StringType()).alias("event_time_text"))
             .withColumn("event_time", parse_utc_instant(F.col("event_time_text"))))
 
 
-def to_money(text: Column) -> Column:
+def to_money(v: Column) -> Column:
     """A JSON number or numeric string → ``decimal(10,2)``, rounded half up; NULL otherwise.
 
     Values with more than 8 integer digits do not fit and give NULL.
     """
+    numeric = _kind(v).isin(*_INTEGERS, "DOUBLE", "FLOAT") | _kind(v).startswith("DECIMAL")
+    text = F.when(_kind(v) == "STRING", F.variant_get(v, "$", "string")).when(
+        numeric, F.to_json(v))
     exact = text.try_cast(T.DecimalType(38, 10))
     return F.round(exact, 2).try_cast(MONEY)
 
@@ -60,21 +96,26 @@ def conform(raw: DataFrame, contract: str, value: str = "value", keep: tuple[str
     """Decode messages to a declared contract: ``placed``, ``processed`` or ``delivered``.
 
     Envelope times must be ISO-8601 text ending in 'Z' and are read as UTC; other text is NULL.
-    Money fields and product prices become ``decimal(10,2)``.
+    Money fields and product prices become ``decimal(10,2)``; other fields must have the JSON
+    type the contract declares.
     """
     schema = CONTRACTS[contract]
-    parsed = raw.select(*keep, F.from_json(json_value(value), schema).alias("_e"))
+    parsed = raw.select(*keep, parsed_value(value).alias("_v"))
+    v = F.col("_v")
     cols = []
     for field in schema.fields:
-        c = F.col("_e." + field.name)
         if field.name in ("event_time", "ingestion_time"):
-            c = parse_utc_instant(c, allow_space_form=False)
+            c = parse_utc_instant(typed_field(v, field.name, T.StringType()), allow_space_form=False)
         elif field.name in ("total_amount", "discount_amount"):
-            c = to_money(c)
+            c = to_money(_member(v, field.name))
         elif field.name == "order_items":
-            c = F.transform(c, lambda p: F.struct(
-                p["product_id"].alias("product_id"), p["product_name"].alias("product_name"),
-                p["category"].alias("category"), p["quantity"].alias("quantity"),
-                to_money(p["price"]).alias("price")))
+            c = F.transform(F.try_variant_get(_member(v, field.name), "$", "array<variant>"), lambda p: F.struct(
+                typed_field(p, "product_id", T.StringType()).alias("product_id"),
+                typed_field(p, "product_name", T.StringType()).alias("product_name"),
+                typed_field(p, "category", T.StringType()).alias("category"),
+                typed_field(p, "quantity", T.IntegerType()).alias("quantity"),
+                to_money(_member(p, "price")).alias("price")))
+        else:
+            c = typed_field(v, field.name, field.dataType)
         cols.append(c.alias(field.name))
     return parsed.select(*keep, *cols)

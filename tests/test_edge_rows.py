@@ -150,3 +150,14 @@ def test_window_and_report_edges(spark):
             ("r3",) + order(event_time=t(12, 30, 0))[1:]]
     kept = {r.event_id for r in recent(spark.createDataFrame(rows, BRONZE_SCHEMA), as_of, 120).collect()}
     assert kept == {"r1", "r3"}
+
+
+def test_decode_reads_fields_only_with_their_json_type(spark):
+    # Made-up message whose fields carry the wrong JSON types.
+    msg = json.dumps({"event_id": 7, "city": {"name": "x"}, "zone": "Z", "item_count": 2.0, "order_amount": "10",
+                      "items": "not a list", "payment_method": True, "event_time": 20240101})
+    raw = spark.createDataFrame([(0, msg.encode())], "msg_offset long, value binary")
+    r = decode(raw, keep=("msg_offset",)).first()
+    assert r.zone == "Z"
+    assert all(r[c] is None for c in ["event_id", "city", "item_count", "order_amount", "items", "payment_method",
+                                      "event_time"])
