@@ -3,7 +3,8 @@
 Decoding is permissive: a field whose JSON type differs from the schema's becomes NULL, unknown
 fields are ignored, and a value that is NULL or not a JSON object yields a row whose decoded
 columns are all NULL. One row comes out per message, so nothing is lost between the topic and
-bronze. Payloads are parsed once into Spark's variant type and read field by field.
+bronze. Payloads are parsed once; string fields are read as variants so that a number or an
+object sent where text is expected is recognised and set to NULL.
 """
 
 from __future__ import annotations
@@ -28,55 +29,60 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _member(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
+def _strict(schema: T.DataType) -> T.DataType:
+    """The reading schema: string fields are read as variants so their JSON type can be checked.
 
+    Integer fields are already strict in Spark's JSON reader (a string or a fraction gives NULL),
+    and arrays of strings keep each element's JSON text.
+    """
+    if isinstance(schema, T.StructType):
+        return T.StructType([T.StructField(f.name, _strict(f.dataType)) for f in schema.fields])
+    if isinstance(schema, T.ArrayType) and isinstance(schema.elementType, T.StructType):
+        return T.ArrayType(_strict(schema.elementType))
+    if isinstance(schema, T.StringType):
+        return T.VariantType()
+    return schema
 
-def typed_field(v: Column, name: str, kind: T.DataType) -> Column:
-    """Field ``name`` of the JSON object ``v`` if its JSON type matches ``kind``, else NULL.
 
-    Strings must be JSON strings and integers JSON integers in range; a number is never read
-    as text, nor a numeric string as a number. A missing field or a non-object ``v`` gives NULL.
-    """
-    m = _member(v, name)
-    if isinstance(kind, T.StringType):
-        return F.when(_kind(m) == "STRING", F.variant_get(m, "$", "string"))
-    if isinstance(kind, T.IntegerType):
-        return F.when(_kind(m).isin(*_INTEGERS), F.try_variant_get(m, "$", "int"))
-    if isinstance(kind, T.ArrayType):
-        return F.transform(F.try_variant_get(m, "$", "array<variant>"), lambda e: F.to_json(e))
-    raise TypeError(f"no strict reading for {kind}")
+def text_of(v: Column) -> Column:
+    """The text of a JSON string; NULL for any other JSON type."""
+    return F.when(_kind(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
-def parsed_value(value: str = "value") -> Column:
-    """The payload parsed once into a variant; NULL when it is not valid JSON."""
-    return F.try_parse_json(json_value(value))
+def parsed(raw: DataFrame, schema: T.StructType, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Payloads parsed once with the strict reading schema, as column ``_e``."""
+    return raw.select(*keep, F.from_json(json_value(value), _strict(schema)).alias("_e"))
 
 
 def decode(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Placed-order messages → event columns (``event_time`` typed as a UTC instant).
 
-    Each payload is parsed once; every field is read only if its JSON type is the one the wire
+    Each payload is parsed once; a field is kept only if its JSON type is the one the wire
     schema expects. ``items`` keeps each element as its JSON text. ``keep`` carries record
     columns such as ``msg_offset`` through unchanged.
     """
-    parsed = raw.select(*keep, parsed_value(value).alias("_v"))
-    v = F.col("_v")
     cols = []
     for field in WIRE_SCHEMA.fields:
+        c = F.col("_e." + field.name)
+        if isinstance(field.dataType, T.StringType):
+            c = text_of(c)
         if field.name == "event_time":
-            c = parse_utc_instant(typed_field(v, field.name, T.StringType()))
-        else:
-            c = typed_field(v, field.name, field.dataType)
+            c = parse_utc_instant(c)
         cols.append(c.alias(field.name))
-    return parsed.select(*keep, *cols)
+    return parsed(raw, WIRE_SCHEMA, value, keep).select(*keep, *cols)
+
+
+def is_json_object(text: Column) -> Column:
+    """True when the text is one valid JSON object (not an array, scalar or broken text)."""
+    return F.json_object_keys(text).isNotNull()
 
 
 def event_time_text(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """The event-time text as found and its parsed instant, for messages that are JSON objects."""
-    parsed = raw.select(*keep, parsed_value(value).alias("_v"))
-    objects = parsed.filter(F.coalesce(_kind(F.col("_v")).startswith("OBJECT"), F.lit(False)))
-    return (objects.select(*keep, typed_field(F.col("_v"), "event_time", T.StringType()).alias("event_time_text"))
+    schema = T.StructType([T.StructField("event_time", T.StringType())])
+    objects = raw.filter(is_json_object(json_value(value)))
+    return (parsed(objects, schema, value, keep)
+            .select(*keep, text_of(F.col("_e.event_time")).alias("event_time_text"))
             .withColumn("event_time", parse_utc_instant(F.col("event_time_text"))))
 
 
@@ -86,12 +92,14 @@ def to_money(v: Column) -> Column:
     Values with more than 8 integer digits do not fit and give NULL.
     """
     numeric = _kind(v).isin(*_INTEGERS, "DOUBLE", "FLOAT") | _kind(v).startswith("DECIMAL")
-    text = F.when(_kind(v) == "STRING", F.variant_get(v, "$", "string")).when(
-        numeric, F.to_json(v))
+    text = F.when(_kind(v) == "STRING", F.variant_get(v, "$", "string")).when(numeric, F.to_json(v))
     exact = text.try_cast(T.DecimalType(38, 10))
     return F.round(exact, 2).try_cast(MONEY)
 
 
+MONEY_FIELDS = ("total_amount", "discount_amount", "price")
+
+
 def conform(raw: DataFrame, contract: str, value: str = "value", keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
     """Decode messages to a declared contract: ``placed``, ``processed`` or ``delivered``.
 
@@ -100,22 +108,23 @@ def conform(raw: DataFrame, contract: str, value: str = "value", keep: tuple[str
     type the contract declares.
     """
     schema = CONTRACTS[contract]
-    parsed = raw.select(*keep, parsed_value(value).alias("_v"))
-    v = F.col("_v")
+
+    def read(c: Column, field: T.StructField) -> Column:
+        if field.name in MONEY_FIELDS:
+            return to_money(c)
+        if isinstance(field.dataType, T.StringType):
+            return text_of(c)
+        return c
+
     cols = []
     for field in schema.fields:
+        c = F.col("_e." + field.name)
         if field.name in ("event_time", "ingestion_time"):
-            c = parse_utc_instant(typed_field(v, field.name, T.StringType()), allow_space_form=False)
-        elif field.name in ("total_amount", "discount_amount"):
-            c = to_money(_member(v, field.name))
+            c = parse_utc_instant(text_of(c), allow_space_form=False)
         elif field.name == "order_items":
-            c = F.transform(F.try_variant_get(_member(v, field.name), "$", "array<variant>"), lambda p: F.struct(
-                typed_field(p, "product_id", T.StringType()).alias("product_id"),
-                typed_field(p, "product_name", T.StringType()).alias("product_name"),
-                typed_field(p, "category", T.StringType()).alias("category"),
-                typed_field(p, "quantity", T.IntegerType()).alias("quantity"),
-                to_money(_member(p, "price")).alias("price")))
+            item_fields = field.dataType.elementType.fields
+            c = F.transform(c, lambda p: F.struct(*[read(p[f.name], f).alias(f.name) for f in item_fields]))
         else:
-            c = typed_field(v, field.name, field.dataType)
+            c = read(c, field)
         cols.append(c.alias(field.name))
-    return parsed.select(*keep, *cols)
+    return parsed(raw, schema, value, keep).select(*keep, *cols)
