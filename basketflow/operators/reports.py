@@ -134,13 +134,17 @@ def unknown_items_report(silver: DataFrame, catalog: DataFrame) -> DataFrame:
                                         F.countDistinct("order_id").alias("orders"))
 
 
-def recent(df: DataFrame, as_of: dt.datetime, minutes: int = 120) -> DataFrame:
+def recent(df: DataFrame, as_of: dt.datetime, minutes: int = 120, date_column: str = "event_date") -> DataFrame:
     """Rows with ``event_time >= as_of − minutes``; no upper bound; NULL times excluded.
 
-    The bound is a literal, so the filter reaches the Parquet scan.
+    The bound is a literal, so the filter reaches the Parquet scan. On a table partitioned by the
+    UTC event date, a matching date bound prunes the older partitions.
     """
     bound = as_of - dt.timedelta(minutes=minutes)
-    return df.filter(F.col("event_time") >= F.lit(bound))
+    rows = df.filter(F.col("event_time") >= F.lit(bound))
+    if date_column in df.columns:
+        rows = rows.filter(F.col(date_column) >= F.lit(bound.astimezone(dt.timezone.utc).date()))
+    return rows
 
 
 def recent_orders_per_city(silver: DataFrame, as_of: dt.datetime, minutes: int = 120) -> DataFrame:

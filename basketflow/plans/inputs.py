@@ -7,8 +7,9 @@ import hashlib
 import threading
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from basketflow.functions.timefmt import utc_date
 from basketflow.operators.decode import conform, decode
 from basketflow.operators.silver import to_silver
 from basketflow.schemas import TOPIC_DELIVERED, TOPIC_PLACED, TOPIC_PROCESSED
@@ -30,6 +31,8 @@ def bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 _silver_lock = threading.Lock()
+# Partition column of the stored silver table.
+DATE_COLUMN = "event_date"
 
 
 def silver_path(spark: SparkSession, source_dir: str) -> str:
@@ -47,7 +50,10 @@ def silver_path(spark: SparkSession, source_dir: str) -> str:
         try:
             read_table(spark, path)
         except AnalysisException:
-            write_table(to_silver(source), path)
+            # Partitioned by UTC event date, so time-bounded reports read only the days they need;
+            # the rebalance hint lets adaptive execution even out the files of a large day.
+            dated = to_silver(source).withColumn(DATE_COLUMN, utc_date(F.col("event_time")))
+            write_table(dated.hint("rebalance", DATE_COLUMN), path, partition_by=[DATE_COLUMN])
     return path
 
 
