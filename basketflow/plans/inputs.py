@@ -31,6 +31,7 @@ def bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 _silver_lock = threading.Lock()
+_silver_frames: dict[tuple[int, str], DataFrame] = {}
 # Partition column of the stored silver table.
 DATE_COLUMN = "event_date"
 
@@ -66,7 +67,12 @@ def silver(spark: SparkSession, source_dir: str) -> DataFrame:
     ``basketflow.silver.store=false``, validated directly in the job's own plan."""
     if spark.conf.get(STORE_SILVER_CONF, "true").lower() == "false":
         return to_silver(bronze(spark, source_dir))
-    return read_table(spark, silver_path(spark, source_dir))
+    path = silver_path(spark, source_dir)
+    key = (id(spark), path)
+    # The stored table never changes once written, so its file listing is reused across jobs.
+    if key not in _silver_frames:
+        _silver_frames[key] = read_table(spark, path)
+    return _silver_frames[key]
 
 
 def catalog(spark: SparkSession, source_dir: str) -> DataFrame:
