@@ -14,46 +14,15 @@ LINE_TYPE = T.ArrayType(T.StructType([
     T.StructField("line_total", T.LongType()),
 ]))
 
-# Largest dimension that is shipped to tasks as a price lookup instead of being joined.
-MAX_LOOKUP_ROWS = 10_000
 
-
-def assemble_orders(silver: DataFrame, catalog: DataFrame, max_lookup_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
+def assemble_orders(silver: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per order row (repeats kept): lines priced from the catalog, ``item_count``, ``unknown_lines``
     and ``order_amount`` (sum of known line totals, 0 if none).
 
-    A dimension of at most ``max_lookup_rows`` rows (counted first) is turned into a price map
-    that every task applies to its orders' lines in place: no shuffle at all. A larger dimension
-    is joined to the exploded lines instead, which are then regrouped per order row.
+    Lines join the dimension and are regrouped per order row; the planner broadcasts the dimension
+    when it is small. An item that the dimension lists more than once has its highest price.
     """
-    prices = catalog.filter(F.col("item_id").isNotNull()).select("item_id", F.col("price").cast("int").alias("price"))
-    if prices.count() <= max_lookup_rows:
-        return _assemble_with_lookup(silver, prices)
-    return _assemble_with_join(silver, prices)
-
-
-def _priced_totals(lines):
-    return (lines,
-            F.size(lines).cast("int").alias("item_count"),
-            F.size(F.filter(lines, lambda x: x["unit_price"].isNull())).cast("int").alias("unknown_lines"),
-            F.aggregate(lines, F.lit(0).cast("long"),
-                        lambda acc, x: acc + F.coalesce(x["line_total"], F.lit(0).cast("long"))).alias("order_amount"))
-
-
-def _assemble_with_lookup(silver: DataFrame, prices: DataFrame) -> DataFrame:
-    rows = prices.collect()
-    lookup = F.map_from_arrays(F.array(*[F.lit(r["item_id"]) for r in rows]).cast("array<string>"),
-                               F.array(*[F.lit(r["price"]) for r in rows]).cast("array<int>"))
-    lines = F.transform("items_parsed", lambda p: F.struct(
-        p["item_id"].alias("item_id"), p["quantity"].alias("quantity"),
-        lookup[p["item_id"]].alias("unit_price"),
-        (lookup[p["item_id"]].cast("long") * p["quantity"]).alias("line_total")))
-    staged = silver.select("event_id", "order_id", lines.cast(LINE_TYPE).alias("lines"))
-    lines_col, count, unknown, amount = _priced_totals(F.col("lines"))
-    return staged.select("event_id", "order_id", lines_col, count, unknown, amount)
-
-
-def _assemble_with_join(silver: DataFrame, prices: DataFrame) -> DataFrame:
+    prices = catalog.filter(F.col("item_id").isNotNull()).groupBy("item_id").agg(F.max("price").cast("int").alias("price"))
     rows = silver.withColumn("_rid", F.monotonically_increasing_id())
     priced = (order_lines(rows, keep=("_rid", "event_id", "order_id"))
               .join(prices.withColumnRenamed("price", "unit_price"), on="item_id", how="left")
@@ -69,3 +38,11 @@ def _assemble_with_join(silver: DataFrame, prices: DataFrame) -> DataFrame:
     staged = with_lines.unionByName(empty)
     lines_col, count, unknown, amount = _priced_totals(F.col("lines"))
     return staged.select("event_id", "order_id", lines_col, count, unknown, amount)
+
+
+def _priced_totals(lines):
+    return (lines,
+            F.size(lines).cast("int").alias("item_count"),
+            F.size(F.filter(lines, lambda x: x["unit_price"].isNull())).cast("int").alias("unknown_lines"),
+            F.aggregate(lines, F.lit(0).cast("long"),
+                        lambda acc, x: acc + F.coalesce(x["line_total"], F.lit(0).cast("long"))).alias("order_amount"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
+from basketflow.functions.jsontext import STRICT, json_object
 from basketflow.functions.timefmt import parse_utc_instant
 from basketflow.schemas import CONTRACTS, MONEY, WIRE_SCHEMA
 
@@ -51,7 +52,7 @@ def text_of(v: Column) -> Column:
 
 def parsed(raw: DataFrame, schema: T.StructType, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Payloads parsed once with the strict reading schema, as column ``_e``."""
-    return raw.select(*keep, F.from_json(json_value(value), _strict(schema)).alias("_e"))
+    return raw.select(*keep, F.from_json(json_object(json_value(value)), _strict(schema), STRICT).alias("_e"))
 
 
 def decode(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -74,7 +75,7 @@ def decode(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) ->
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one valid JSON object (not an array, scalar or broken text)."""
-    return F.json_object_keys(text).isNotNull()
+    return json_object(text).isNotNull()
 
 
 def event_time_text(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:

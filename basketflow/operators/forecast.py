@@ -280,9 +280,3 @@ def zone_forecasts(zone_series: DataFrame, keys: tuple[str, ...] = ("city", "zon
     out = series_us.repartition(parts, *keys).groupBy(*keys).applyInPandas(per_zone, schema)
     step_us = F.col("step").cast("long") * (width_minutes * 60 * 1_000_000)
     return out.select(*keys, "step", F.timestamp_micros(F.col("last_us") + step_us).alias("time"), "prediction")
-
-
-def training_samples(series: DataFrame) -> DataFrame:
-    return sequences(series, LOOKBACK, HORIZON)
-
-

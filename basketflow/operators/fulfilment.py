@@ -76,18 +76,6 @@ def latency_by_city(per_order: DataFrame, accuracy: int = 10000) -> DataFrame:
                     F.col("_d")[0].alias("delivery_p50"), F.col("_d")[1].alias("delivery_p90")))
 
 
-def placed_processed_pairs(placed: DataFrame, processed: DataFrame, within: str = "1 hour") -> DataFrame:
-    """Placed orders paired with processing events of the same order within ``within`` after placement."""
-    a = placed.select("order_id", "city", F.col("event_time").alias("placed_time"))
-    b = processed.select(F.col("order_id").alias("_oid"), F.col("event_time").alias("processed_time"),
-                         F.upper("processing_status").alias("processing_status"),
-                         F.col("msg_offset").alias("processed_offset"))
-    cond = ((F.col("order_id") == F.col("_oid"))
-            & (F.col("processed_time") >= F.col("placed_time"))
-            & (F.col("processed_time") <= F.col("placed_time") + F.expr(f"INTERVAL {within}")))
-    return a.join(b, cond, "inner").select("order_id", "city", "placed_time", "processed_time",
-                                           "processing_status", "processed_offset")
-
 
 FUNNEL_STAGES = [  # (output column, status topic's status column, status value)
     ("processed", "processing_status", "PROCESSED"),

@@ -11,6 +11,7 @@ import itertools
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from basketflow.functions.jsontext import STRICT, json_object
 from basketflow.schemas import BRONZE_COLUMNS, LINE_SCHEMA
 
 
@@ -24,7 +25,7 @@ def parsed_items(items: Column | str = "items") -> Column:
     ``quantity`` is NULL unless a JSON integer, ``line_total`` NULL unless a JSON number; an
     element that does not parse gives a struct of NULLs; NULL items give NULL.
     """
-    return F.transform(_col(items), lambda x: F.from_json(x, LINE_SCHEMA))
+    return F.transform(_col(items), lambda x: F.from_json(F.coalesce(json_object(x), F.lit("{}")), LINE_SCHEMA, STRICT))
 
 
 def parse_items(df: DataFrame) -> DataFrame:

@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import threading
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from basketflow.functions.timefmt import utc_date
 from basketflow.operators.decode import conform, decode
 from basketflow.operators.silver import to_silver
 from basketflow.schemas import TOPIC_DELIVERED, TOPIC_PLACED, TOPIC_PROCESSED
-from basketflow.session import checkpoint_root, table_path
+from basketflow.session import table_path
 from basketflow.sources.messages import read_topic
 from basketflow.sources.sinks import write_table
 from basketflow.sources.tables import load, read_table
@@ -30,49 +26,27 @@ def bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return load(spark, source_dir, "bronze_orders")
 
 
-_silver_lock = threading.Lock()
-_silver_frames: dict[tuple[int, str], DataFrame] = {}
-# Partition column of the stored silver table.
-DATE_COLUMN = "event_date"
+# Session setting: path of a kept silver table, as ``write_silver`` makes it. Without it, each job
+# validates bronze in its own plan.
+SILVER_TABLE_CONF = "basketflow.silver.table"
 
 
-def silver_path(spark: SparkSession, source_dir: str) -> str:
-    """Path of the silver table of a bronze table, validated once per application and then reused.
+def silver(spark: SparkSession, source_dir: str, since: dt.datetime | None = None) -> DataFrame:
+    """Valid orders, from the kept silver table if the session names one, else from bronze.
 
-    The first job that needs silver validates bronze (parsing every item once) and stores the
-    result under the shared checkpoint folder, keyed by the application and by the bronze files
-    it read; later jobs read the stored table, with its parsed lines, instead of parsing again.
-    New or replaced bronze files give a new key, so a stored table never goes stale.
+    With ``since``, only orders placed from then on; the scan gets that filter before validation.
     """
-    source = bronze(spark, source_dir)
-    digest = hashlib.sha1("\n".join(sorted(source.inputFiles())).encode("utf-8")).hexdigest()[:16]
-    path = f"{checkpoint_root(spark)}/basketflow/silver/{spark.sparkContext.applicationId}/{digest}"
-    with _silver_lock:
-        try:
-            read_table(spark, path)
-        except AnalysisException:
-            # Partitioned by UTC event date, so time-bounded reports read only the days they need;
-            # the rebalance hint lets adaptive execution even out the files of a large day.
-            dated = to_silver(source).withColumn(DATE_COLUMN, utc_date(F.col("event_time")))
-            write_table(dated.hint("rebalance", DATE_COLUMN), path, partition_by=[DATE_COLUMN])
-    return path
-
+    path = spark.conf.get(SILVER_TABLE_CONF, None)
+    rows = read_table(spark, path) if path else bronze(spark, source_dir)
+    if since is not None:
+        rows = rows.filter(F.col("event_time") >= F.lit(since))
+    return rows if path else to_silver(rows)
 
-# Session setting: "false" makes every job validate bronze itself instead of storing silver once.
-STORE_SILVER_CONF = "basketflow.silver.store"
 
-
-def silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Valid orders of a bronze table: the stored silver table (see ``silver_path``), or, with
-    ``basketflow.silver.store=false``, validated directly in the job's own plan."""
-    if spark.conf.get(STORE_SILVER_CONF, "true").lower() == "false":
-        return to_silver(bronze(spark, source_dir))
-    path = silver_path(spark, source_dir)
-    key = (id(spark), path)
-    # The stored table never changes once written, so its file listing is reused across jobs.
-    if key not in _silver_frames:
-        _silver_frames[key] = read_table(spark, path)
-    return _silver_frames[key]
+def write_silver(spark: SparkSession, source_dir: str, path: str) -> str:
+    """Validate bronze into a silver table at ``path``, replacing the one before; returns ``path``."""
+    write_table(to_silver(bronze(spark, source_dir)), path, mode="overwrite")
+    return path
 
 
 def catalog(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketflow.functions.timefmt import local_wall_clock, utc_text
@@ -77,8 +79,9 @@ def unknown_items_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recent_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Valid recent orders; the time filter reaches the scan of the stored silver table."""
-    return reports.recent(inputs.silver(spark, source_dir), inputs.REPORT_AS_OF, inputs.REPORT_MINUTES)
+    """Valid recent orders; the time filter reaches the scan."""
+    since = inputs.REPORT_AS_OF - dt.timedelta(minutes=inputs.REPORT_MINUTES)
+    return reports.recent(inputs.silver(spark, source_dir, since), inputs.REPORT_AS_OF, inputs.REPORT_MINUTES)
 
 
 def recent_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -192,10 +195,9 @@ def gold_lines_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stored_silver(spark: SparkSession, source_dir: str, job: str) -> str:
-    path = run_folder(spark, job) + "/orders_silver"
-    write_table(inputs.silver(spark, source_dir), path)
-    return path
-
+    """The kept silver table, or a new one in the job's folder."""
+    return spark.conf.get(inputs.SILVER_TABLE_CONF, None) or inputs.write_silver(
+        spark, source_dir, run_folder(spark, job) + "/orders_silver")
 
 
 def sql_lines_per_category(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,6 +23,10 @@ from basketflow.streaming import ingest, stateful
 from basketflow.streaming.ingest import Layout
 
 
+#: Files that the restart job's topic is dealt into, and how long its first one may take.
+RESTART_FILES, COMMIT_SECONDS = 6, 600
+
+
 def _layout(spark: SparkSession, job: str) -> Layout:
     return Layout(run_folder(spark, job))
 
@@ -52,14 +56,18 @@ def read_order_messages(spark: SparkSession, source_dir: str, topic: str = TOPIC
 
 
 def stream_restart_resume(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ingest until one micro-batch has committed, stop, then resume from the same checkpoint."""
+    """Ingest a topic of several files until one of them is committed, stop, and resume with the rest."""
     lay = _layout(spark, "restart_resume")
-    source = inputs.messages_path(source_dir)
+    source = lay.table("topic")
+    inputs.messages(spark, source_dir).repartition(RESTART_FILES).write.parquet(source)
     first = ingest.bronze_ingest(spark, source, lay, keep=("msg_offset",), max_files_per_trigger=1)
-    deadline = time.time() + 600
+    deadline = time.time() + COMMIT_SECONDS
     while not first.recentProgress or all(p["numInputRows"] == 0 for p in first.recentProgress):
-        if time.time() > deadline or first.exception() is not None:
+        if first.exception() is not None:
             break
+        if time.time() > deadline:
+            first.stop()
+            raise TimeoutError(f"no micro-batch was committed within {COMMIT_SECONDS} seconds")
         time.sleep(0.2)
     first.stop()
     if first.exception() is not None:
@@ -74,12 +82,11 @@ def sink_stream_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     shown = lay.table("shown")
 
     def show_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        n = batch.count()
-        if n:
-            batch.show(n, truncate=False)
-        batch.write.mode("overwrite").parquet(f"{shown}/batch_id={batch_id}")
-        batch.unpersist()
+        path = f"{shown}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        # One partition at a time reaches the driver.
+        for row in spark.read.schema(batch.schema).parquet(path).toLocalIterator():
+            print(*row, sep=" | ")
 
     events = ingest.placed_stream(spark, inputs.messages_path(source_dir))
     q = (events.writeStream.option("checkpointLocation", lay.checkpoint("preview"))
@@ -176,6 +183,5 @@ def placed_processed_stream_join(spark: SparkSession, source_dir: str) -> DataFr
 def stream_dedup_events(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = _layout(spark, "stream_dedup")
     stream = read_table_stream(spark, inputs.bronze_path(source_dir), inputs.bronze(spark, source_dir).schema)
-    _finish(write_stream(stateful.dedup_within(stream), lay.table("dedup"), lay.checkpoint("dedup"),
-                         available_now=True))
+    _finish(stateful.dedup_sink(stream, lay.table("dedup"), lay.checkpoint("dedup"), available_now=True))
     return read_table(spark, lay.table("dedup")).select(*BRONZE_COLUMNS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -43,10 +43,16 @@ def build_session(master: str | None = None, app_name: str = "basketflow",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; set to a fresh local one if unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When it is unset, a local master gets a fresh local folder; on a cluster, where machines don't
+    share their disks, that is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not root:
         root = tempfile.mkdtemp(prefix="basketflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
@@ -59,13 +65,9 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, under the shared checkpoint root.
 
     Each run gets its own folder, so runs never see each other's tables or checkpoints and
-    nothing has to be deleted between runs.
+    nothing has to be deleted between runs. Whatever Spark writes there creates it.
     """
-    root = checkpoint_root(spark)
-    path = f"{root}/basketflow/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/basketflow/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(source_dir: str, name: str) -> str:

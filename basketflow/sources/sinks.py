@@ -59,18 +59,6 @@ def read_report(spark, path: str, schema: str) -> DataFrame:
     return spark.read.options(**DELIMITED_OPTIONS).schema(schema).csv(path)
 
 
-def preview_stream(df: DataFrame, checkpoint: str, fmt: str = "console", query_name: str | None = None,
-                   available_now: bool = False, trigger: str = "2 seconds",
-                   rows: int = 1_000_000) -> StreamingQuery:
-    """Show every micro-batch untruncated. ``fmt='memory'`` keeps the shown rows queryable."""
-    writer = (df.writeStream.format(fmt).outputMode("append").option("truncate", "false")
-              .option("numRows", str(rows)).option("checkpointLocation", checkpoint))
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
-
-
 def write_events(df: DataFrame, checkpoint: str, channel: str | None = None,
                  kafka_options: dict[str, str] | None = None, topic: str | None = None,
                  available_now: bool = False, trigger: str = "2 seconds") -> StreamingQuery:

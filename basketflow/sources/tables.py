@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 from basketflow.session import table_path
 
 
+#: Files in one micro-batch of a table read as a stream.
+BATCH_FILES = 1_000
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Committed rows of a table, with its stored schema."""
     return spark.read.format(fmt).load(path)
@@ -41,13 +45,12 @@ def read_table_stream(spark: SparkSession, path: str, schema: T.StructType | Non
     """A table as a stream: its existing rows, then each later append, once each.
 
     File sources need the schema given explicitly; when ``schema`` is omitted it is taken from
-    the table as it is now.
+    the table as it is now. A micro-batch takes ``max_files_per_trigger`` files, ``BATCH_FILES``
+    unless given, so a backlog is worked off in steps.
     """
     if fmt != "parquet":
         return spark.readStream.format(fmt).load(path)
     if schema is None:
         schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger or BATCH_FILES))
     return reader.parquet(stream_path(path))

@@ -8,17 +8,13 @@ of the latest batch. Spark keeps the aggregation state in the checkpoint across
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from basketflow.functions.timefmt import parse_utc_instant
+from basketflow.operators.decode import parsed, text_of
 from basketflow.operators.lines import order_lines
 from basketflow.operators.silver import to_silver
 from basketflow.schemas import TOPIC_DELIVERED, TOPIC_PROCESSED
@@ -106,15 +102,13 @@ LONG_MIN = -(2 ** 63)
 
 def status_events(records: DataFrame) -> DataFrame:
     """Processing and delivery records → ``order_id, status, status_time, source_topic, msg_offset``."""
-    e = F.from_json(F.col("value").cast("string"), _STATUS_SCHEMA)
-    status = F.when(F.col("topic") == TOPIC_PROCESSED, F.upper("_e.processing_status")).otherwise(
-        F.upper("_e.delivery_status"))
-    return (records.filter(F.col("topic").isin(TOPIC_PROCESSED, TOPIC_DELIVERED))
-            .select("topic", "msg_offset", e.alias("_e"))
-            .filter(F.col("_e.order_id").isNotNull())
-            .select(F.col("_e.order_id").alias("order_id"), status.alias("status"),
-                    parse_utc_instant(F.col("_e.event_time"), allow_space_form=False).alias("status_time"),
-                    F.col("topic").alias("source_topic"), "msg_offset"))
+    events = parsed(records.filter(F.col("topic").isin(TOPIC_PROCESSED, TOPIC_DELIVERED)), _STATUS_SCHEMA, keep=("topic", "msg_offset"))
+    field = {f.name: text_of(F.col("_e." + f.name)) for f in _STATUS_SCHEMA.fields}
+    status = F.when(F.col("topic") == TOPIC_PROCESSED, field["processing_status"]).otherwise(field["delivery_status"])
+    return (events.select(field["order_id"].alias("order_id"), F.upper(status).alias("status"),
+                          parse_utc_instant(field["event_time"], allow_space_form=False).alias("status_time"),
+                          F.col("topic").alias("source_topic"), "msg_offset")
+            .filter(F.col("order_id").isNotNull()))
 
 
 def current_status(events: DataFrame) -> DataFrame:
@@ -147,60 +141,39 @@ def placed_processed_join(placed: DataFrame, processed: DataFrame, within: str =
                                            "processing_status", "processed_offset")
 
 
-def dedup_within(stream: DataFrame, horizon_seconds: int = 600, key: str = "event_id",
-                 time_col: str = "ingest_time", buckets: int = 256) -> DataFrame:
-    """Drop a row if a kept row with the same key is at most ``horizon_seconds`` older (or equal).
+def dedup_sink(stream: DataFrame, table: str, checkpoint: str, horizon_seconds: int = 600, key: str = "event_id",
+               time_col: str = "ingest_time", trigger: str = "2 seconds", available_now: bool = False) -> StreamingQuery:
+    """Append a stream to ``table`` without copies: rows whose key was kept at most the horizon before.
 
-    Rows are taken in ``time_col`` order, so a copy re-sent later than the horizon after the kept
-    one is kept again. Keys are spread over ``buckets`` hash buckets; each bucket's state maps
-    its keys to the time of their last kept row. Entries are dropped once the watermark passes
-    that time plus the horizon, so state holds only the keys seen within one horizon. The bucket
-    count is part of the checkpointed state and must stay the same across restarts.
+    Rows are taken in ``time_col`` order, so a copy re-sent later than the horizon after the kept one
+    is kept again. A row that arrives late is compared with the kept rows on both sides of its time,
+    and stays if none is near. The kept keys and times are a table by hour next to ``table``, of
+    which a batch reads only the hours around its own. Only keys and times are grouped; payloads
+    join the result. Batches write to their own partitions, so a replayed one replaces itself.
     """
-    horizon_us = horizon_seconds * 1_000_000
-    state_schema = T.StructType([T.StructField("keys", T.ArrayType(T.StringType())),
-                                 T.StructField("kept_us", T.ArrayType(T.LongType()))])
-    # Timestamps cross into pandas as epoch microseconds (pandas would see session-zone wall
-    # clocks) and are rebuilt afterwards.
-    stamps = [f.name for f in stream.schema.fields if isinstance(f.dataType, T.TimestampType)]
-    carried = [(f"{f.name}__us", T.LongType()) if f.name in stamps else (f.name, f.dataType)
-               for f in stream.schema.fields]
-    schema = T.StructType([T.StructField(n, t) for n, t in carried])
-    out_cols = [n for n, _ in carried]
-    t_us = f"{time_col}__us"
-
-    def keep_first(bucket, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last = dict(zip(state.get[0], state.get[1])) if state.exists else {}
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        if state.hasTimedOut:
-            last = {k: t for k, t in last.items() if t + horizon_us >= watermark_us}
-        else:
-            parts = [f for f in frames if len(f)]
-            if parts:
-                pdf = pd.concat(parts, ignore_index=True)
-                times = pdf[t_us].to_numpy(dtype=np.int64)
-                order = np.lexsort((times, pdf[key].to_numpy()))
-                keys = pdf[key].to_numpy()[order]
-                keep = np.zeros(len(pdf), dtype=bool)
-                for j, (k, t) in enumerate(zip(keys, times[order])):
-                    prev = last.get(k)
-                    if prev is None or t - prev > horizon_us:
-                        keep[order[j]] = True
-                        last[k] = int(t)
-                yield pdf.loc[keep, out_cols]
-            last = {k: t for k, t in last.items() if t + horizon_us >= watermark_us}
-        if last:
-            state.update((list(last.keys()), list(last.values())))
-            state.setTimeoutTimestamp(max((max(last.values()) + horizon_us) // 1000 + 1, watermark_us // 1000 + 1))
-        else:
-            state.remove()
-
-    watermarked = stream.filter(F.col(key).isNotNull()).withWatermark(time_col, f"{horizon_seconds} seconds")
-    for c in stamps:
-        watermarked = watermarked.withColumn(f"{c}__us", F.unix_micros(F.col(c)))
-    kept = (watermarked.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
-            .groupBy("_bucket")
-            .applyInPandasWithState(keep_first, schema, state_schema, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-    return kept.select(*[F.timestamp_micros(F.col(f"{f.name}__us")).alias(f.name) if f.name in stamps
-                         else F.col(f.name) for f in stream.schema.fields])
+    spark, seen, horizon = stream.sparkSession, f"{table}_seen", horizon_seconds * 1_000_000
+    schema = f"{key} string, kept_us long, hour long, batch_id long"
+    hour_us = 3_600_000_000
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("hour", "batch_id").parquet(seen)
+
+    def keep_first(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter(F.col(key).isNotNull()).withColumn("kept_us", F.unix_micros(F.col(time_col)))
+        times = rows.groupBy(key).agg(F.sort_array(F.collect_set("kept_us")).alias("times"))
+        first, last = rows.agg(F.min("kept_us"), F.max("kept_us")).first()
+        if first is None:
+            return
+        near = F.col("hour").between((first - horizon) // hour_us, (last + horizon) // hour_us)
+        before = (spark.read.schema(schema).parquet(seen).filter(near & (F.col("batch_id") != batch_id))
+                  .groupBy(key).agg(F.collect_set("kept_us").alias("before")))
+        known = F.coalesce("before", F.array().cast("array<bigint>"))
+        kept = F.aggregate("times", known, lambda old, t: F.when(
+            F.exists(old, lambda k: F.abs(t - k) <= horizon), old).otherwise(F.array_append(old, t)))
+        fresh = (times.join(before, key, "left").select(key, F.explode(F.array_except(kept, known)).alias("kept_us"))
+                 .withColumn("hour", F.floor(F.col("kept_us") / hour_us)).withColumn("batch_id", F.lit(batch_id)))
+        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id").parquet(seen)
+        own = spark.read.schema(schema).parquet(seen).filter(near & (F.col("batch_id") == batch_id)).select(key, "kept_us")
+        (rows.join(own, [key, "kept_us"]).dropDuplicates([key, "kept_us"]).select(*batch.columns)
+         .write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}"))
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(keep_first)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()

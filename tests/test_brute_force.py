@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import math
 
-import pytest
 
 from pyspark.sql import functions as F
 
@@ -29,8 +28,7 @@ def _valid_python(row) -> bool:
     return True
 
 
-@pytest.mark.parametrize("lookup_rows", [10_000, 0])
-def test_assemble_orders_matches_python(spark, sf_dir, lookup_rows):
+def test_assemble_orders_matches_python(spark, sf_dir):
     prices = {r.item_id: r.price for r in inputs.catalog(spark, sf_dir).collect()}
     want = []
     for row in inputs.bronze(spark, sf_dir).collect():
@@ -45,7 +43,7 @@ def test_assemble_orders_matches_python(spark, sf_dir, lookup_rows):
         want.append((row.event_id, row.order_id, tuple(lines), len(lines),
                      sum(1 for x in lines if x[2] is None), sum(x[3] for x in lines if x[3] is not None)))
     from basketflow.operators.assemble import assemble_orders
-    got = assemble_orders(inputs.silver(spark, sf_dir), inputs.catalog(spark, sf_dir), lookup_rows).collect()
+    got = assemble_orders(inputs.silver(spark, sf_dir), inputs.catalog(spark, sf_dir)).collect()
     assert rows_of(got) == rows_of(want)
 
 

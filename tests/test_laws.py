@@ -67,11 +67,25 @@ def test_line_counts_add_up(spark, sf_dir):
     assert windows == silver.filter(F.col("event_time").isNotNull()).count()
 
 
-def test_reports_agree_with_and_without_stored_silver(spark, small_dir):
-    stored = rows_of(reports.revenue_per_city_day(spark, small_dir).collect())
-    spark.conf.set("basketflow.silver.store", "false")
+def test_reports_agree_with_and_without_kept_silver(spark, small_dir):
+    jobs = [reports.revenue_per_city_day, reports.recent_orders, reports.sql_lines_per_category]
+    direct = [rows_of(job(spark, small_dir).collect()) for job in jobs]
+    spark.conf.set(inputs.SILVER_TABLE_CONF, inputs.write_silver(spark, small_dir, run_folder(spark, "silver") + "/table"))
     try:
-        direct = rows_of(reports.revenue_per_city_day(spark, small_dir).collect())
+        assert [rows_of(job(spark, small_dir).collect()) for job in jobs] == direct
     finally:
-        spark.conf.unset("basketflow.silver.store")
-    assert stored == direct
+        spark.conf.unset(inputs.SILVER_TABLE_CONF)
+
+
+def test_recent_report_pushes_its_time_filter(spark, small_dir):
+    plan = reports.recent_orders(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(event_time" in plan
+
+
+def test_a_replaced_bronze_file_shows_in_the_next_report(spark, small_dir):
+    folder = run_folder(spark, "changed")
+    bronze = inputs.bronze(spark, small_dir)
+    bronze.limit(50).write.parquet(folder + "/bronze_orders.parquet")
+    few = reports.order_lines(spark, folder).count()
+    bronze.write.mode("overwrite").parquet(folder + "/bronze_orders.parquet")
+    assert few < reports.order_lines(spark, folder).count() == reports.order_lines(spark, small_dir).count()

@@ -15,6 +15,7 @@ from basketflow.session import run_folder
 from basketflow.sources.sinks import run_to_end, write_stream
 from basketflow.sources.tables import read_table, read_table_stream
 from basketflow.streaming.ingest import Layout
+from basketflow.streaming.stateful import dedup_sink
 from tests.conftest import rows_of
 
 
@@ -92,14 +93,28 @@ def test_stream_dedup_keeps_copy_after_horizon(spark):
     rows = [("e1", t) for t in times] + [("e2", base + dt.timedelta(minutes=30))]
     lay = Layout(run_folder(spark, "dedup_case"))
     spark.createDataFrame(rows, "event_id string, ingest_time timestamp").write.parquet(lay.table("in"))
-    from basketflow.streaming.stateful import dedup_within
     stream = read_table_stream(spark, lay.table("in"))
-    run_to_end(write_stream(dedup_within(stream), lay.table("out"), lay.checkpoint("out"), available_now=True))
+    run_to_end(dedup_sink(stream, lay.table("out"), lay.checkpoint("out"), available_now=True))
     got = sorted((r.event_id, r.ingest_time.replace(tzinfo=None)) for r in read_table(spark, lay.table("out")).collect())
     naive = base.replace(tzinfo=None)
     assert got == [("e1", naive), ("e1", naive + dt.timedelta(minutes=11)), ("e2", naive + dt.timedelta(minutes=30))]
 
 
+def test_stream_dedup_keeps_late_unique_events(spark):
+    # Made-up rows in two runs: the second brings an older unique event, a copy within the horizon and a late copy.
+    base = dt.datetime(2025, 9, 1, 12, 0, tzinfo=dt.timezone.utc)
+    lay = Layout(run_folder(spark, "dedup_late"))
+    runs = [[("a", 0), ("c", 60)], [("b", -300), ("a", 9), ("c", 55), ("a", 11)]]
+    for rows in runs:
+        rows = [(name, base + dt.timedelta(minutes=m)) for name, m in rows]
+        spark.createDataFrame(rows, "event_id string, ingest_time timestamp").write.mode("append").parquet(lay.table("in"))
+        stream = read_table_stream(spark, lay.table("in"))
+        run_to_end(dedup_sink(stream, lay.table("out"), lay.checkpoint("out"), available_now=True))
+    naive = base.replace(tzinfo=None)
+    got = sorted((r.event_id, (r.ingest_time.replace(tzinfo=None) - naive).total_seconds() / 60) for r in read_table(spark, lay.table("out")).collect())
+    assert got == [("a", 0), ("a", 11), ("b", -300), ("c", 60)]
+
+
 def test_processed_and_delivered_stamps_follow_the_channel(spark, small_dir):
     delivered = streams.delivered_orders_stream(spark, small_dir)
     n_placed = inputs.messages(spark, small_dir).filter("topic = 'orders.placed'").count()
