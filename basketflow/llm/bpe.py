@@ -34,6 +34,8 @@ SPACE = "\t-\r \x85\xa0" + "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0x2
 WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: This byte occurs in no UTF-8 text.
 BETWEEN = b"\xff"
+#: Compression of what travels between blocks and words.
+LEVEL = 7
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -66,6 +68,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], *, key: str = "doc_id"
     spark = documents.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = spark.sparkContext.broadcast(ranks)
+    width = "<u2" if max(ranks.values()) < 1 << 16 else "<i4"
     rows = documents.select(F.pmod(F.xxhash64(key, text), F.lit(parts)).cast("int").alias("block"),
                             F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType
@@ -73,7 +76,7 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], *, key: str = "doc_id"
     def distinct(block: pa.Table) -> pa.Table:
         _, _, words, starts = _words(block["text"], parts)
         full = np.flatnonzero(np.diff(starts))
-        packed = [zstandard.compress(BETWEEN.join(words[starts[i]:starts[i + 1]])) for i in full]
+        packed = [zstandard.compress(BETWEEN.join(words[starts[i]:starts[i + 1]]), LEVEL) for i in full]
         return pa.table({"block": pa.array(np.full(len(full), block["block"][0].as_py()), pa.int32()),
                          "part": pa.array(full, pa.int32()), "words": pa.array(packed, pa.binary())})
 
@@ -83,17 +86,17 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], *, key: str = "doc_id"
         for blob in part["words"]:
             words = zstandard.decompress(blob.as_py()).split(BETWEEN)
             ids = [known.get(w) or known.setdefault(w, one(w.decode())) for w in words]
-            sizes = np.fromiter(map(len, ids), np.int32, len(ids))
-            packed.append(zstandard.compress(np.concatenate([sizes, np.concatenate(ids)]).astype("<i4").tobytes()))
+            sizes = np.fromiter(map(len, ids), "<i4", len(ids))
+            packed.append(zstandard.compress(sizes.tobytes() + np.concatenate(ids).astype(width).tobytes(), LEVEL))
         return pa.table({"block": part["block"], "part": part["part"], "ids": pa.array(packed, pa.binary())})
 
     def rejoined(block: pa.Table, answers: pa.Table) -> pa.Table:
         codes, sizes, _, starts = _words(block["text"], parts)
         counts, ids = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
         for part, blob in sorted(zip(answers["part"].to_pylist(), answers["ids"].to_pylist())):
-            values, n = np.frombuffer(zstandard.decompress(blob), "<i4"), starts[part + 1] - starts[part]
-            counts.append(values[:n])
-            ids.append(values[n:])
+            values, n = zstandard.decompress(blob), int(starts[part + 1] - starts[part])
+            counts.append(np.frombuffer(values, "<i4", n))
+            ids.append(np.frombuffer(values, width, offset=4 * n))
         counts, ids = np.concatenate(counts), np.concatenate(ids)
         first = np.cumsum(counts) - counts
         ends = np.concatenate([[0], np.cumsum(counts[codes])])
