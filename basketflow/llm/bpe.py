@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,16 +52,17 @@ def _encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
 def _words(texts: pa.ChunkedArray, parts: int) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
     """Word numbers of all texts, their count per text, the distinct words in a fixed order, and
     where each of the ``parts`` begins in that order."""
-    found = [WORD.findall(x or "") for x in texts.to_pylist()]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    flat = pa.array([w for words in found for w in words], pa.large_string()).dictionary_encode()
-    words = [w.encode() for w in flat.dictionary.to_pylist()]
+    numbers: defaultdict[str, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    # One text's words at a time; of the others only their numbers stay in memory.
+    found = [np.fromiter(map(numbers.__getitem__, WORD.findall(x or "")), np.int32) for x in texts.to_pylist()]
+    words = [w.encode() for w in numbers]
     part = np.fromiter((zlib.crc32(w) % parts for w in words), np.int64, len(words))
     order = sorted(range(len(words)), key=lambda i: (part[i], words[i]))
     number = np.empty(len(words), np.int64)
     number[order] = np.arange(len(words))
-    codes = number[flat.indices.to_numpy(zero_copy_only=False)] if len(words) else np.zeros(0, np.int64)
-    return codes, sizes, [words[i] for i in order], np.searchsorted(part[order], np.arange(parts + 1))
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    return number[np.concatenate(found)], sizes, [words[i] for i in order], np.searchsorted(part[order], np.arange(parts + 1))
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], *, key: str = "doc_id", text: str = "text") -> DataFrame:
