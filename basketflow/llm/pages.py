@@ -28,8 +28,11 @@ from basketflow.llm.words import slices
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-#: Elements whose content is never shown as text, or is the label of a control.
-HIDDEN = {"script", "style", "template", "noscript", "svg", "textarea", "select", "button", "iframe", "title", "head"}
+#: Elements whose content is never shown as text, or is the label of a control. What a head holds is hidden by itself,
+#: so the head needs no end: its tags may be left out.
+HIDDEN = {"template", "svg", "select", "button"}
+#: Hidden elements in which nothing but their own closing tag is read as a tag, and that tag.
+RAW = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*)?(?:>|\Z)", re.I) for tag in ("script", "style", "textarea", "title", "iframe", "noscript")}
 VOID = {"br", "hr", "img", "input", "meta", "link", "area", "base", "col", "embed", "source", "track", "wbr"}
 BLOCKS = {"html", "body", "article", "main", "section", "div", "nav", "header", "footer", "aside", "form", "p", "h1", "h2", "h3",
           "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "thead", "tbody", "tfoot", "tr", "td", "th", "blockquote",
@@ -68,13 +71,19 @@ def parse(source: str) -> Page:
             if link:
                 page.links[stack[-1][0]] += len(piece)
 
-    for found in TAG.finditer(source):
+    while found := TAG.search(source, end):
         add(source[end:found.start()])
         end = found.end()
         closing, tag, attributes = (found[1], found[2], found[3]) if found[2] else (found[4], found[5], found[6])
         if not tag:
             continue
         tag = tag.lower()
+        if tag in RAW:
+            # Only inside a drawing does a slash close such an element at once.
+            if not closing and not (hidden == "svg" and attributes.endswith("/")):
+                close = RAW[tag].search(source, end)
+                end = close.end() if close else len(source)
+            continue
         if hidden:
             if closing and tag == hidden:
                 hidden = ""

@@ -75,6 +75,17 @@ def test_page_text_of_known_layouts(spark):
     assert right / total > 0.97
 
 
+def test_page_text_after_scripts_and_open_heads():
+    def blocks(source):
+        return [text for _, text in pages.parse(source).blocks]
+    for raw in ("<script>for(i=0;i<n;i++){f(i)}</script>", "<STYLE>a<b{}</Style >", "<textarea>1<2</textarea>", "<script src=/a/>x<y</script>",
+                "<svg><title/><style>a<b{}</style></svg>", "<noscript><p>no</noscript>", "<script>'</scripts>'</script\n>"):
+        assert blocks(f"<body><p>One</p>{raw}<p>Two</p>") == ["One", "Two"], raw
+    assert blocks("<html><head><meta charset=utf-8><title>a<b</title><body><p>One</p>") == ["One"]
+    assert blocks("<head><title>T</title><link rel=x><p>One<p>Two") == ["One", "Two"]
+    assert blocks("<p>One</p><script>var a = 1 < 2") == ["One"]
+
+
 def test_url_entries_count_only_while_they_last(spark):
     day = dt.date
     events = spark.createDataFrame([
