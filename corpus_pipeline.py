@@ -14,8 +14,11 @@ from basketflow.llm import bpe, language, mixing, quality, queries, simhash
 from basketflow.llm.tables import kept
 from basketflow.session import table_path
 
-#: Languages that the corpus keeps; None keeps every one that the model knows.
-LANGUAGES: set[str] | None = None
+#: Languages that the corpus keeps.
+LANGUAGES = {"de", "en", "es", "fr"}
+#: The smallest share of its words that a text must have in its language. Good texts kept from training score
+#: 0.417 or more, so they stay; texts whose words belong to several languages alike go.
+CLEAR = 0.4
 
 
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,12 +28,9 @@ def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose words are in a wanted language; text without letters goes."""
+    """Documents in a wanted language, with at least ``CLEAR`` of their words in it; text without letters goes."""
     labelled = language.identify_language(docs.select(F.struct("*").alias("doc"), "text"), queries.language_model(spark, sf_dir))
-    wanted = F.col("lang_pred") != language.UNKNOWN
-    if LANGUAGES is not None:
-        wanted &= F.col("lang_pred").isin(LANGUAGES)
-    return labelled.where(wanted).select("doc.*")
+    return labelled.where(F.col("lang_pred").isin(LANGUAGES) & (F.col("score") >= CLEAR)).select("doc.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
