@@ -1,10 +1,11 @@
 """Mixing documents to target weights of their domains, in built-in functions only.
 
-A table of labelled words gives every document soft membership in the domains: the words it knows
-vote with the share of each domain in their labelled uses. Projected gradient descent then finds a
-rate for each document so that the expected tokens of every domain meet their target. Each step is
-one aggregation over a small table; a document's rate follows from its memberships and the steps'
-few numbers, so no per-document state is rewritten.
+A table of words learned from labelled documents gives every document its membership in the domains:
+the posterior of each domain, given the distinct words of the text without regard to case and
+punctuation. Projected gradient descent then finds a rate for each document so that the expected
+tokens of every domain meet their target. Each step is one aggregation over a small table; a
+document's rate follows from its memberships and the steps' few numbers, so no per-document state is
+rewritten.
 
 A text without known words belongs to the domains by their share of labelled documents. Null and
 empty texts have no tokens and keep the rate that their membership gives them. Rows repeated in the
@@ -16,66 +17,69 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm.tables import kept
 
 SPACES = r"[ \n]+"
+NOT_IN_WORDS = r"[^\pL\pM\pN]+"
+#: Uses by which a domain's word shares are drawn towards the mean of all domains.
+SMOOTHING = 100.0
 
 
 @dataclass
 class DomainTable:
-    """``votes``: by word, its share for each of ``domains``; ``priors``: the domains' shares of documents."""
+    """``words``: by ``word``, its log-likelihood ``logs`` in each of ``domains``; ``priors``: the domains' shares of documents."""
 
     domains: list[str]
-    votes: dict[str, list[float]]
+    words: DataFrame
     priors: list[float]
 
 
-def _words(text: str) -> Column:
-    return F.split(F.coalesce(F.col(text), F.lit("")), SPACES)
+def _distinct_words(text: str) -> Column:
+    return F.array_remove(F.array_distinct(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), NOT_IN_WORDS)), "")
 
 
 def label_words(documents: DataFrame, domain: str, *, key: str = "doc_id", text: str = "text",
-                max_documents: int = 200, words: int = 8) -> DomainTable:
-    """Learn each domain's ``words`` most telling words from up to ``max_documents`` labelled rows of it."""
+                max_documents: int = 1000, words: int = 50_000) -> DomainTable:
+    """Learn the ``words`` most frequent words' likelihoods from about ``max_documents`` labelled rows of each domain, or all."""
     labelled = documents.where(F.col(domain).isNotNull() & F.col(text).isNotNull()).select(
         F.col(domain).cast("string").alias("domain"), F.col(key).alias("key"), F.col(text).alias("text"))
     sizes = dict(labelled.groupBy("domain").count().orderBy("domain").collect())
     domains = sorted(sizes)
-    by_hash = Window.partitionBy("domain").orderBy(F.xxhash64("key"), "key")
-    chosen = labelled.select("domain", "key").withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= max_documents)
-    uses = (labelled.join(F.broadcast(chosen.drop("place").distinct()), ["domain", "key"])
-            .select("domain", F.explode(_words("text")).alias("word")).where("word <> ''").groupBy("domain", "word").count())
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("domain"))
-    shares = uses.withColumn("share", share).withColumn("vote", F.col("share") / F.sum("share").over(Window.partitionBy("word")))
-    best = Window.partitionBy("domain").orderBy(F.desc(F.col("share") * F.col("vote")), "word")
-    telling = shares.withColumn("place", F.row_number().over(best)).where(F.col("place") <= words).select("word").distinct()
-    votes: dict[str, list[float]] = {}
-    for word, name, vote in shares.join(F.broadcast(telling), "word").select("word", "domain", "vote").collect():
-        votes.setdefault(word, [0.0] * len(domains))[domains.index(name)] = vote
+    chance = F.pmod(F.xxhash64("key"), F.lit(1 << 20)) / float(1 << 20)
+    part = F.coalesce(*(F.when(F.col("domain") == d, max_documents / sizes[d]) for d in domains), F.lit(0.0))
+    uses = (labelled.where(chance < part).select("domain", F.explode(_distinct_words("text")).alias("word")).groupBy("word")
+            .agg(F.count("*").alias("uses"), F.array(*(F.count_if(F.col("domain") == d) for d in domains)).cast("array<double>").alias("counts")))
+    uses = kept(uses.orderBy(F.desc("uses"), "word").limit(words), "uses")
+    k = len(domains)
+    sums = [x or 0.0 for x in uses.agg(F.lit(0.0), *(F.sum(F.get("counts", F.lit(j))) for j in range(k))).first()[1:]]
+    shares = [F.get("counts", F.lit(j)) / max(1.0, x) for j, x in enumerate(sums)]
+    mean = sum(shares, F.lit(0.0)) / max(1, k)
+    logs = F.array(*(F.log((F.get("counts", F.lit(j)) + SMOOTHING * mean) / (x + SMOOTHING)) for j, x in enumerate(sums)))
     total = sum(sizes.values())
-    return DomainTable(domains, dict(sorted(votes.items())), [sizes[d] / total for d in domains])
-
-
-def with_membership(documents: DataFrame, table: DomainTable, *, text: str = "text") -> DataFrame:
-    """Add ``tokens`` (words between spaces) and ``membership``, an array of shares that sum to 1."""
-    known = sorted(table.votes)
-    rows = documents.withColumn("_words", _words(text))
-    tokens = F.size("_words") - (F.get("_words", F.lit(0)) == "").cast("int") - (
-        (F.size("_words") > 1) & (F.element_at("_words", -1) == "")).cast("int")
-    found = F.filter("_words", lambda w: w.isin(known)) if known else F.array().cast("array<string>")
-    rows = rows.withColumn("tokens", tokens.cast("long")).withColumn("_found", found).drop("_words")
-    # Each known word stands between spaces of its own; the bytes that go with it tell its number.
-    rows = rows.withColumn("_all", F.size("_found") + 1).withColumn(
-        "_found", F.concat(F.lit(" "), F.array_join("_found", "  "), F.lit(" ")))
-    uses = F.array(*((F.octet_length("_found") - F.octet_length(F.replace("_found", F.lit(f" {word} "), F.lit("")))) /
-                     (len(word.encode()) + 2) for word in known))
-    rows = rows.withColumn("_uses", uses).drop("_found")
-    shares = [(F.lit(prior) + sum((F.get("_uses", F.lit(i)) * table.votes[word][k] for i, word in enumerate(known)), F.lit(0.0))) / F.col("_all")
-              for k, prior in enumerate(table.priors)]
-    return rows.withColumn("membership", F.array(*shares)).drop("_uses", "_all")
+    return DomainTable(domains, uses.select("word", logs.cast("array<double>").alias("logs")), [sizes[d] / total for d in domains])
+
+
+def with_membership(documents: DataFrame, table: DomainTable, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key``, ``tokens`` (words between spaces) and ``membership``, an array of shares that sum to 1, for each row."""
+    parts = F.split(F.coalesce(F.col(text), F.lit("")), SPACES)
+    rows = documents.select(F.col(key), F.monotonically_increasing_id().alias("_row"), parts.alias("_parts"), _distinct_words(text).alias("_words"))
+    tokens = F.size("_parts") - (F.get("_parts", F.lit(0)) == "").cast("int") - (
+        (F.size("_parts") > 1) & (F.element_at("_parts", -1) == "")).cast("int")
+    rows = rows.select(key, "_row", tokens.cast("long").alias("tokens"), "_words")
+    if not table.domains:
+        return rows.select(key, "tokens", F.array().cast("array<double>").alias("membership"))
+    # A document's words lie in one task, so only one row for each document is sent on.
+    found = rows.select(key, "_row", "tokens", F.explode_outer("_words").alias("word")).join(F.broadcast(table.words), "word", "left")
+    sums = [F.coalesce(F.sum(F.get("logs", F.lit(j))), F.lit(0.0)).alias(f"_log{j}") for j in range(len(table.priors))]
+    logs = F.array(*(F.col(f"_log{j}") + F.log(F.lit(prior)) for j, prior in enumerate(table.priors)))
+    rows = found.groupBy(key, "_row", "tokens").agg(*sums).select(key, "tokens", logs.alias("_logs"))
+    rows = rows.select(key, "tokens", F.transform("_logs", lambda x: F.exp(x - F.array_max("_logs"))).alias("_odds"))
+    whole = sum((F.get("_odds", F.lit(j)) for j in range(len(table.priors))), F.lit(0.0))
+    return rows.select(key, "tokens", "_odds", whole.alias("_whole")).select(
+        key, "tokens", F.transform("_odds", lambda x: x / F.col("_whole")).alias("membership"))
 
 
 def _rate(steps: list[list[float]], least: float) -> Column:
@@ -129,7 +133,7 @@ def with_copies(members: DataFrame, rate: Column, *, key: str = "doc_id") -> Dat
 def mix(documents: DataFrame, table: DomainTable, *, key: str = "doc_id", text: str = "text", targets: list[float] | None = None,
         temper: float = 0.7, least: float = 0.0) -> DataFrame:
     """``key``, ``tokens``, ``membership`` by domain, ``rate`` and ``copies`` for each row."""
-    members = kept(with_membership(documents.select(key, text), table, text=text).drop(text), "membership")
+    members = kept(with_membership(documents, table, key=key, text=text), "membership")
     rate, _, _ = fit_rates(members, targets, temper=temper, least=least)
     names = F.array(*map(F.lit, table.domains)).cast("array<string>")
     return with_copies(members, rate, key=key).withColumn("membership", F.map_from_arrays(names, "membership"))

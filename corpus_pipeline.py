@@ -42,9 +42,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def balanced_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated so that rarer languages weigh more; every document stays at least once."""
-    members = mixing.with_membership(docs.select(F.struct("*").alias("doc"), "doc_id", "text"), mixing.label_words(docs, "lang"))
-    rate, _, _ = mixing.fit_rates(kept(members.select("tokens", "membership"), "membership"), least=1.0)
-    return mixing.with_copies(members, rate).select("doc.*", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
+    docs = kept(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    members = kept(mixing.with_membership(docs, mixing.label_words(docs, "lang"), key="_row"), "membership")
+    rate, _, _ = mixing.fit_rates(members, least=1.0)
+    copies = mixing.with_copies(members, rate, key="_row").select("_row", "copies")
+    return docs.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("_row", "copies", "_copy")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

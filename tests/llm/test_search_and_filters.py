@@ -112,3 +112,15 @@ def test_mixing_meets_its_targets(spark):
     assert all(r.rate >= 1 and r.copies >= 1 for r in mixing.mix(documents, table, targets=[0.5, 0.5], least=1.0).collect())
     empty = documents.limit(0)
     assert mixing.mix(empty, mixing.label_words(empty, "lang")).count() == 0
+
+
+def test_membership_ignores_case_and_punctuation(spark):
+    words = {"es": "el perro de la casa no es grande", "fr": "le chien de la maison est grand", "en": "the dog of this house is big"}
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(words[lang].split(), k=9)), lang) for i, lang in enumerate([*words] * 60)]
+    table = mixing.label_words(spark.createDataFrame(rows, "doc_id long, text string, lang string"), "lang")
+    asked = [(1, "¡PERRO!! GRANDE!!"), (2, "De la maison, (chien)."), (3, "Dog."), (4, "de la de la de la CASA"), (5, "zzz")]
+    found = mixing.mix(spark.createDataFrame(asked, "doc_id long, text string"), table).collect()
+    assert {r.doc_id: max(r.membership, key=r.membership.get) for r in found if r.doc_id < 5} == {1: "es", 2: "fr", 3: "en", 4: "es"}
+    assert all(max(r.membership.values()) > 0.8 for r in found if r.doc_id < 5)
+    assert all(abs(x - 1 / 3) < 1e-9 for r in found if r.doc_id == 5 for x in r.membership.values())
