@@ -58,6 +58,71 @@ def test_licence_rules_and_places(spark):
         assert row.n_words == len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower()))
 
 
+#: Mentions without "licensed under" or the like, by label; "general public license" adds its own label.
+MENTIONS = """
+mit: MIT License; License: MIT; SPDX-License-Identifier: MIT; Licence is the MIT
+mit-0: MIT No Attribution; SPDX-License-Identifier: MIT-0
+apache-1.1: Apache License 1.1
+apache-2.0: Apache-2.0; Apache Software License, Version 2.0
+apache: Apache License; License: Apache
+bsd-2-clause: BSD-2-Clause; Simplified BSD License; FreeBSD License; 2-clause BSD
+bsd-3-clause: BSD-3-Clause; New BSD License; Modified BSD License; Revised BSD; three-clause BSD license
+bsd-4-clause: BSD 4-Clause; Original BSD License; 4-clause BSD
+bsd: BSD License; BSD-style; License: BSD
+0bsd: Zero-Clause BSD; 0BSD; BSD Zero Clause License
+gpl-2.0: GPLv2; GPL-2.0-only; GNU GPL 2
+gpl-3.0: License: GPL-3.0; GPL-3.0; gpl v3 or later
+gpl: GPL; GNU GPL; GNU General Public License; General Public License
+lgpl-2.1: LGPL-2.1; GNU LGPL 2.1
+lgpl-3.0: LGPLv3
+lgpl: LGPL; GNU LGPL
+agpl-3.0: AGPL-3.0-or-later; GNU AGPL v3
+agpl: AGPL
+gfdl: GFDL 1.3; Free Documentation License; GNU Free Documentation License
+cc-by-sa: Creative Commons Attribution-ShareAlike 4.0; CC Attribution Share Alike
+cc-by-nc: Creative Commons BY-NC 4.0; CC Attribution-NonCommercial
+cc-by-nd: CC Attribution-NoDerivatives
+cc-by-nc-sa: CC Attribution-NonCommercial-ShareAlike 4.0
+cc-by-nc-nd: Creative Commons Attribution-NonCommercial-NoDerivs 3.0
+cc0: CC0 1.0; CC0; CC-0; Creative Commons Zero v1.0 Universal; Creative Commons CC0
+mpl-1.1: MPL 1.1
+mpl-2.0: MPL-2.0; Mozilla Public License 2.0
+mpl: Mozilla Public License; License: MPL
+epl-1.0: EPL-1.0
+epl-2.0: EPL 2.0; Eclipse Public License v2
+epl: Eclipse Public License; License: EPL
+eupl: EUPL; EUPL v1.2; European Union Public Licence
+cddl: CDDL; Common Development and Distribution License 1.0
+cpl: Common Public License; License: CPL-1.0
+cpal: Common Public Attribution License
+ms-pl: MS-PL; Microsoft Public License
+ms-rl: MS-RL; Microsoft Reciprocal License
+artistic-2.0: Artistic License 2.0; License: Artistic-2.0
+boost: Boost Software License; SPDX-License-Identifier: BSL-1.0
+isc: ISC License; License: ISC
+zlib: zlib License; zlib/libpng
+unlicense: The Unlicense; License: Unlicense
+wtfpl: WTFPL; Do What The Fuck You Want To Public License
+ofl: SIL Open Font License; Open Font License 1.1; License: OFL-1.1
+odbl: ODbL; Open Database License
+odc-by: Open Data Commons Attribution License
+pddl: PDDL; Public Domain Dedication and License
+bsl: Business Source License 1.1; SPDX-License-Identifier: BUSL-1.1
+sspl: SSPL; Server Side Public License v1
+openrail: OpenRAIL; Responsible AI License; Open Responsible AI License
+"""
+
+
+def test_licence_names_without_a_lead(spark):
+    cases = [(text, label) for label, texts in (line.split(": ", 1) for line in MENTIONS.strip().splitlines()) for text in texts.split("; ")]
+    cases += [("An example of simple terms in the EPL, mit 2 Licht", ""), ("Lesser General Public License", "lgpl"), ("Affero General Public License v3", "agpl-3.0"),
+              ("Licensed under the terms of the Do What The Fuck You Want To Public License", "wtfpl")]
+    rows = spark.createDataFrame([(i, f"{text}.") for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id: set(r.labels.split(",")) for r in licenses.scan_licenses(rows).collect()}
+    want = {i: {label, "gpl"} if "General Public License" in text else {label} for i, (text, label) in enumerate(cases)}
+    assert not [(cases[i], found[i]) for i in want if found[i] != want[i]]
+
+
 def test_page_text_of_known_layouts(spark):
     model = pages.train_pages()
     source = """<body><div class="cookie-notice">We use cookies</div><ul class=menu><li><a href=x>Home</a><li><a>Shop</a></ul>
