@@ -21,6 +21,11 @@ LANGUAGES = {"de", "en", "es", "fr"}
 CLEAR = 0.4
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` for each row, written down so that every use sees the same numbers."""
+    return kept(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier scores as good."""
     scored = quality.score_quality(docs, queries.quality_model(spark, sf_dir), score="_quality")
@@ -34,15 +39,20 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One row of each group of near-duplicates: the smallest id's, or one without an id if the group has no other.
+
+    Rows are told apart by their own number, so different texts that share an id or have none all count.
+    """
+    docs = _numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
+    groups = simhash.near_duplicates(docs.select(order.alias("place"), "text"), key="place")
+    first = groups.where("place.row = component_id.row").select(F.col("place.row").alias("_row"))
+    return docs.join(first, "_row", "left_semi").drop("_row")
 
 
 def balanced_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated so that rarer languages weigh more; every document stays at least once."""
-    docs = kept(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    docs = _numbered(docs)
     members = kept(mixing.with_membership(docs, mixing.label_words(docs, "lang"), key="_row"), "membership")
     rate, _, _ = mixing.fit_rates(members, least=1.0)
     copies = mixing.with_copies(members, rate, key="_row").select("_row", "copies")

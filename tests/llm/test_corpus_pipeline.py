@@ -20,3 +20,10 @@ def test_language_stage_follows_the_model(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = corpus_pipeline.known_language(spark, docs, "").collect()
     assert {r.doc_id for r in found} == {1, None} and len(found) == 2
+
+
+def test_near_duplicate_stage_keeps_rows_without_an_id_of_their_own(spark):
+    one, two, three, four = (" ".join(f"{x}{i}" for i in range(300)) for x in "abcd")
+    rows = [(None, one), (None, two), (7, three), (7, four), (7, four), (3, four), (None, three)]
+    found = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, one), (0, two), (3, four), (7, three)]
