@@ -65,17 +65,17 @@ def label_words(documents: DataFrame, domain: str, *, key: str = "doc_id", text:
 def with_membership(documents: DataFrame, table: DomainTable, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``tokens`` (words between spaces) and ``membership``, an array of shares that sum to 1, for each row."""
     parts = F.split(F.coalesce(F.col(text), F.lit("")), SPACES)
-    rows = documents.select(F.col(key), F.monotonically_increasing_id().alias("_row"), parts.alias("_parts"), _distinct_words(text).alias("_words"))
+    rows = documents.select(F.col(key), F.monotonically_increasing_id().alias("_place"), parts.alias("_parts"), _distinct_words(text).alias("_words"))
     tokens = F.size("_parts") - (F.get("_parts", F.lit(0)) == "").cast("int") - (
         (F.size("_parts") > 1) & (F.element_at("_parts", -1) == "")).cast("int")
-    rows = rows.select(key, "_row", tokens.cast("long").alias("tokens"), "_words")
+    rows = rows.select(key, "_place", tokens.cast("long").alias("tokens"), "_words")
     if not table.domains:
         return rows.select(key, "tokens", F.array().cast("array<double>").alias("membership"))
     # A document's words lie in one task, so only one row for each document is sent on.
-    found = rows.select(key, "_row", "tokens", F.explode_outer("_words").alias("word")).join(F.broadcast(table.words), "word", "left")
+    found = rows.select(key, "_place", "tokens", F.explode_outer("_words").alias("word")).join(F.broadcast(table.words), "word", "left")
     sums = [F.coalesce(F.sum(F.get("logs", F.lit(j))), F.lit(0.0)).alias(f"_log{j}") for j in range(len(table.priors))]
     logs = F.array(*(F.col(f"_log{j}") + F.log(F.lit(prior)) for j, prior in enumerate(table.priors)))
-    rows = found.groupBy(key, "_row", "tokens").agg(*sums).select(key, "tokens", logs.alias("_logs"))
+    rows = found.groupBy(key, "_place", "tokens").agg(*sums).select(key, "tokens", logs.alias("_logs"))
     rows = rows.select(key, "tokens", F.transform("_logs", lambda x: F.exp(x - F.array_max("_logs"))).alias("_odds"))
     whole = sum((F.get("_odds", F.lit(j)) for j in range(len(table.priors))), F.lit(0.0))
     return rows.select(key, "tokens", "_odds", whole.alias("_whole")).select(
