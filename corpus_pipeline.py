@@ -1,7 +1,7 @@
 """A text corpus in five steps: good text, known language, no near-duplicates, balanced languages, token ids.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns the documents it keeps, with the columns of
-``documents``; the last returns token ids. ``run`` writes each stage's result to the shared working
+``documents``; the last returns token ids and a digest of their text. ``run`` writes each stage's result to the shared working
 folder and starts the next one from there.
 """
 
@@ -60,8 +60,9 @@ def balanced_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's token ids."""
-    return bpe.encode(docs, queries.read_ranks())
+    """Every document's token ids, and the digest of the text that they decode to."""
+    ranks = queries.read_ranks()
+    return bpe.decode(bpe.encode(docs, ranks), ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [

@@ -1,5 +1,6 @@
 """Stages of the corpus pipeline on small rows with known results."""
 
+import hashlib
 import random
 
 import corpus_pipeline
@@ -27,3 +28,18 @@ def test_near_duplicate_stage_keeps_rows_without_an_id_of_their_own(spark):
     rows = [(None, one), (None, two), (7, three), (7, four), (7, four), (3, four), (None, three)]
     found = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sorted((r.doc_id or 0, r.text) for r in found) == [(0, one), (0, two), (3, four), (7, three)]
+
+
+def test_token_stage_decodes_its_ids(spark, monkeypatch):
+    monkeypatch.setattr(queries, "read_ranks", lambda: {bytes([i]): i for i in range(256)})
+    texts = {1: "One, zwei é", 2: "", 3: None}
+    found = corpus_pipeline.token_ids(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string"), "").collect()
+    assert {r.doc_id: r.decoded_sha256 for r in found} == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in texts.items()}
+
+
+def test_mixing_stage_keeps_every_row(spark):
+    rows = [(i % 50 or None, " ".join(WORDS[lang]), lang) for i, lang in enumerate(["en"] * 90 + ["de"] * 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = corpus_pipeline.balanced_languages(spark, docs, "")
+    assert found.columns == docs.columns and {tuple(r) for r in found.collect()} == set(rows)
+    assert found.where("lang = 'en'").count() == 90 and found.where("lang = 'de'").count() > 10
