@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import bpe, language, licenses, mixing, pages, quality, search, simhash, sketch
+from basketflow.llm import bpe, divergence, language, licenses, mixing, pages, phrases, pieces, quality, search, simhash, sketch
 from basketflow.session import table_path
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 #: Scores from here on count as good quality.
 GOOD = 0.7
 
@@ -102,3 +103,25 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents most like each document whose id is divisible by 20, itself included."""
     return search.search(_table(spark, folder, "documents"), F.col("doc_id") % 20 == 0)
+
+
+def piece_round_trip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Encode every document in SentencePiece ids and decode it again; digests of the ids and of the decoded text.
+
+    The model comes from the folder in TOKENIZER_DIR unless a path is given.
+    """
+    model = pieces.read_model(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    tokens = pieces.encode(_table(spark, folder, "documents"), model, decoded="decoded")
+    return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that occur together most exclusively."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words differ from its language's other sources, and its ten most typical terms."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))

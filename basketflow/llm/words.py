@@ -84,3 +84,20 @@ def totals(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sums of ``values`` between consecutive ``starts``; an empty stretch gives 0."""
     running = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
     return running[starts[1:]] - running[starts[:-1]]
+
+
+def translated(texts: pa.StringArray, table: np.ndarray) -> pa.StringArray:
+    """Texts with each UTF-8 byte replaced by its entry in ``table``, which keeps bytes from 128 on; null gives an empty text."""
+    texts = pc.fill_null(texts, "")
+    _, offsets, data = texts.buffers()
+    changed = table[np.frombuffer(data, np.uint8)] if data else np.zeros(0, np.uint8)
+    return pa.Array.from_buffers(texts.type, len(texts), [None, offsets, pa.py_buffer(changed)], offset=texts.offset)
+
+
+def lower_table(replaced: dict[str, str]) -> np.ndarray:
+    """A table for ``translated`` that lowers A-Z and turns the characters of each key into its value."""
+    table = np.arange(256, dtype=np.uint8)
+    table[65:91] += 32
+    for characters, value in replaced.items():
+        table[list(characters.encode())] = ord(value)
+    return table
