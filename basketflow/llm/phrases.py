@@ -32,7 +32,11 @@ LONGEST = 4
 #: ASCII characters that end a piece, and one that stands for all of them.
 ENDS, END = ".,;:!?\n\v\f\r", "\n"
 #: Bytes of text in a block, which one Python task holds at a time.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 11 << 20
+#: This bit marks the numbers of words that make up more than one in ``COMMON`` of all words; there are fewer than ``COMMON``.
+COMMON_BIT, COMMON = 1 << 30, 10_000
+#: Edges that begin with two common words are dealt into so many parts by their third word.
+PARTS = 64
 
 
 def _blocks(documents: DataFrame) -> DataFrame:
@@ -62,14 +66,16 @@ def _blocks(documents: DataFrame) -> DataFrame:
 
 
 def _vocabulary(places: DataFrame, least: int) -> DataFrame:
-    """``lang, word, n, id``: words with at least ``least`` occurrences, numbered from 1 without gaps."""
+    """``lang, word, n, id``: words with at least ``least`` occurrences, numbered from 1 without gaps but for ``COMMON_BIT``."""
     words = places.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     # The upper bits of these numbers are the partition's, the lower 33 count within it.
     words = kept(words.withColumn("_row", F.monotonically_increasing_id()), "vocabulary").withColumn("_part", F.shiftright("_row", 33))
     before = F.coalesce(F.sum("size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = words.groupBy("_part").agg(F.count("*").alias("size")).select("_part", before.alias("first"))
-    number = (F.col("first") + F.col("_row") - F.shiftleft("_part", 33) + 1).cast("int")
-    return kept(words.join(starts, "_part").select("lang", "word", "n", number.alias("id")), "numbered_words")
+    number = F.col("first") + F.col("_row") - F.shiftleft("_part", 33) + 1
+    total = words.agg(F.sum("n")).first()[0] or 0
+    common = F.when(F.col("n") * COMMON > total, COMMON_BIT).otherwise(0)
+    return kept(words.join(starts, "_part").select("lang", "word", "n", (number + common).cast("int").alias("id")), "numbered_words")
 
 
 def _paths(block: pa.Table, frequent: pa.Table) -> pa.Table:
@@ -117,16 +123,18 @@ def _phrases(paths: DataFrame, least: int) -> DataFrame:
 
     edges = (paths.select("weight", "words", F.explode(F.sequence(F.lit(0), F.size("words") - LONGEST)).alias("i"))
              .where(f"{word(1)} > 0")
-             .selectExpr(f"shiftleft(cast({word(0)} as bigint), 32) + {word(1)} as a", f"{word(2)} as c", f"{word(3)} as d", "weight"))
-    # With this division, edges and their first three words are added up without another exchange.
-    edges = edges.repartition("a", "c")
-    threes = edges.groupBy("a", "c").agg(F.sum("weight").alias("n"))
-    fours = edges.where("d > 0").groupBy("a", "c", "d").agg(F.sum("weight").alias("n"))
-    twos = threes.groupBy("a").agg(F.sum("n").alias("n"))
-    enough = F.col("n") >= least
-    return (twos.where(enough).selectExpr("a", "0L as b", "n")
-            .unionByName(threes.where(enough & (F.col("c") > 0)).selectExpr("a", "shiftleft(cast(c as bigint), 32) as b", "n"))
-            .unionByName(fours.where(enough).selectExpr("a", "shiftleft(cast(c as bigint), 32) + d as b", "n")))
+             .selectExpr(f"if({word(0)} & {word(1)} & {COMMON_BIT} > 0, 1 + {word(2)} % {PARTS}, 0) as part",
+                         f"shiftleft(cast({word(0)} as bigint), 32) + {word(1)} as a", f"{word(2)} as c", f"{word(3)} as d", "weight"))
+    # Dealt like this, edges, their first three words and most first two are added up without another exchange. The
+    # conditions below look at sums only, so they stay above the exchange, which is then made once for all lengths.
+    fours = edges.repartition("part", "a").groupBy("part", "a", "c", "d").agg(F.sum("weight").alias("n"))
+    threes = fours.groupBy("part", "a", "c").agg(F.sum("n").alias("n"))
+    twos = threes.groupBy("part", "a").agg(F.sum("n").alias("n"))
+    common = twos.where("if(part > 0, n, 0) > 0").groupBy("a").agg(F.sum("n").alias("n"))
+    return (twos.where(f"if(part = 0, n, 0) >= {least}").selectExpr("a", "0L as b", "n")
+            .unionByName(common.where(F.col("n") >= least).selectExpr("a", "0L as b", "n"))
+            .unionByName(threes.where(f"if(c > 0, n, 0) >= {least}").selectExpr("a", "shiftleft(cast(c as bigint), 32) as b", "n"))
+            .unionByName(fours.where(f"if(d > 0, n, 0) >= {least}").selectExpr("a", "shiftleft(cast(c as bigint), 32) + d as b", "n")))
 
 
 def collocations(documents: DataFrame, *, least: int = 30, top: int = 2_000, covered: int = 80) -> DataFrame:

@@ -76,9 +76,10 @@ def plain_divergence(rows, least, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 600])
-def test_collocations_equal_a_plain_count(spark, monkeypatch, block_bytes):
+@pytest.mark.parametrize("block_bytes, common", [(1 << 20, 10_000), (600, 12)])
+def test_collocations_equal_a_plain_count(spark, monkeypatch, block_bytes, common):
     monkeypatch.setattr(phrases, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(phrases, "COMMON", common)
     rows = made_up_rows()
     documents = spark.createDataFrame(rows, SCHEMA).withColumns({"words": F.lit(1), "n": F.lit("clash")})
     found = phrases.collocations(documents, least=6, top=40)
