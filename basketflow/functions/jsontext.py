@@ -11,8 +11,11 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def json_object(text: Column) -> Column:
     """``text`` if it is one whole JSON object and nothing else; NULL otherwise.
 
-    The text is read as the first of two array elements. Anything cut off makes the array invalid,
-    and anything after the object changes the number of elements.
+    Spark reads the first JSON value of a text and ignores what follows, so the text is read inside
+    others that it would have to end by itself to hide something. As the first of two array elements it
+    must be whole. Text that holds a ``]`` could end that array; such text must also be the only entry
+    of an object, which a ``]`` can't end.
     """
     pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", STRICT)
-    return F.when(text.rlike(r"^\s*\{") & (F.size(pair) == 2), text)
+    entry = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", STRICT)
+    return F.when(text.rlike(r"^\s*\{") & (F.size(pair) == 2) & (~text.contains("]") | (F.size(entry) == 1)), text)

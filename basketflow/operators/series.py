@@ -109,6 +109,28 @@ def sequences_gap_filled(spark: SparkSession, series: DataFrame, lookback: int =
     return samples_from_positions(gap_filled(spark, series), lookback, horizon)
 
 
+def gap_filled_by_key(series: DataFrame, keys: tuple[str, ...], width_seconds: int = WIDTH_SECONDS) -> DataFrame:
+    """Every window between each key's own first and last non-empty one, with 0 where empty.
+
+    Each row also brings the empty windows up to its key's next row, so nothing is joined. A key's
+    rows depend on the time span, not on its orders.
+    """
+    following = F.lead("time").over(Window.partitionBy(*keys).orderBy("time"))
+    last = F.coalesce(F.unix_seconds("next") - width_seconds, F.unix_seconds("time"))
+    steps = F.sequence(F.lit(0).cast("long"), F.floor((last - F.unix_seconds("time")) / width_seconds))
+    return (series.withColumn("next", following).select(*keys, "time", "order_count", F.explode(steps).alias("step"))
+            .select(*keys, F.timestamp_seconds(F.unix_seconds("time") + F.col("step") * width_seconds).alias("time"),
+                    F.when(F.col("step") == 0, F.col("order_count")).otherwise(0).alias("order_count")))
+
+
+def sequences_by_key(series: DataFrame, keys: tuple[str, ...], lookback: int = 6, horizon: int = 3) -> DataFrame:
+    """Samples ``keys…, time, x, y`` of each key from its own series with empty windows filled by 0."""
+    ahead = Window.partitionBy(*keys).orderBy("time").rowsBetween(0, lookback + horizon - 1)
+    counts = F.collect_list(F.col("order_count").cast("double")).over(ahead)
+    return (gap_filled_by_key(series, keys).withColumn("counts", counts).where(F.size("counts") == lookback + horizon)
+            .select(*keys, "time", F.slice("counts", 1, lookback).alias("x"), F.slice("counts", lookback + 1, horizon).alias("y")))
+
+
 def latest(series: DataFrame, k: int = 6, keys: tuple[str, ...] = ()) -> DataFrame:
     """The ``k`` latest points (per key), with ``pos`` 1 for the oldest of them.
 

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketflow.operators import forecast as fc
-from basketflow.operators.series import demand_series, latest, preview, sequences, sequences_gap_filled
+from basketflow.operators.series import demand_series, latest, preview, sequences, sequences_by_key, sequences_gap_filled
 from basketflow.plans import inputs
 from basketflow.session import checkpoint_root, run_folder
 from basketflow.sources.sinks import write_table
@@ -44,6 +44,11 @@ def training_sequences_gap_filled(spark: SparkSession, source_dir: str) -> DataF
     return sequences_gap_filled(spark, series(spark, source_dir))
 
 
+def zone_demand_gap_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training samples of every city and zone, each from its own series without gaps."""
+    return sequences_by_key(demand_series(inputs.silver(spark, source_dir), keys=("city", "zone")), ("city", "zone"))
+
+
 def latest_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest(series(spark, source_dir), 6).select("pos", "time", "order_count")
 

@@ -12,7 +12,8 @@ from basketflow.schemas import TOPIC_DELIVERED, TOPIC_PLACED, TOPIC_PROCESSED
 from basketflow.session import table_path
 from basketflow.sources.messages import read_topic
 from basketflow.sources.sinks import write_table
-from basketflow.sources.tables import load, read_table
+from basketflow.sources.tables import load
+from basketflow.sources.versions import read_current
 
 UTC = dt.timezone.utc
 # Report parameters: the instant the scheduled city report runs for, and its lookback.
@@ -26,8 +27,8 @@ def bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return load(spark, source_dir, "bronze_orders")
 
 
-# Session setting: path of a kept silver table, as ``write_silver`` makes it. Without it, each job
-# validates bronze in its own plan.
+# Session setting: path of a kept silver table, as ``write_silver`` or ``kept.gold_refresh_from_silver``
+# makes it. Without it, each job validates bronze in its own plan.
 SILVER_TABLE_CONF = "basketflow.silver.table"
 
 
@@ -37,7 +38,7 @@ def silver(spark: SparkSession, source_dir: str, since: dt.datetime | None = Non
     With ``since``, only orders placed from then on; the scan gets that filter before validation.
     """
     path = spark.conf.get(SILVER_TABLE_CONF, None)
-    rows = read_table(spark, path) if path else bronze(spark, source_dir)
+    rows = read_current(spark, path) if path else bronze(spark, source_dir)
     if since is not None:
         rows = rows.filter(F.col("event_time") >= F.lit(since))
     return rows if path else to_silver(rows)

@@ -476,3 +476,92 @@ SELECT CAST(timezone('UTC', o.placed_time) AS DATE) AS day, count(*)::BIGINT AS
        coalesce(sum(f.delivered), 0)::BIGINT AS delivered, coalesce(sum(f.cancelled), 0)::BIGINT AS cancelled,
        coalesce(sum(f.returned), 0)::BIGINT AS returned
 FROM orders o LEFT JOIN flags f ON o.order_id = f.order_id GROUP BY 1"""
+
+COMPACT_BRONZE_TABLE = "SELECT *, CAST(timezone('UTC', ingest_time) AS DATE) AS ingest_date FROM bronze_orders"
+
+GOLD_REFRESH_FROM_SILVER = "WITH " + ORDER_LINES + """
+SELECT 'city' AS gold, city, NULL AS category, NULL::TIMESTAMPTZ AS time, count(*)::BIGINT AS value FROM lines GROUP BY city
+UNION ALL
+SELECT 'category', NULL, c.category, NULL, count(*) FROM lines l JOIN item_catalog c ON l.item_id = c.item_id GROUP BY c.category
+UNION ALL
+SELECT 'demand', NULL, NULL, to_timestamp(floor(epoch(event_time) / 300) * 300), count(*)
+FROM valid WHERE event_time IS NOT NULL GROUP BY 4"""
+
+ITEMS_BOUGHT_TOGETHER = "WITH " + ORDER_LINES + """,
+bought AS (SELECT DISTINCT order_id, item_id FROM lines WHERE order_id IS NOT NULL AND item_id IS NOT NULL),
+single AS (SELECT item_id, count(*) AS n FROM bought GROUP BY item_id),
+pairs AS (
+  SELECT a.item_id AS item_a, b.item_id AS item_b, count(*)::BIGINT AS n
+  FROM bought a JOIN bought b ON a.order_id = b.order_id AND a.item_id < b.item_id GROUP BY 1, 2
+)
+SELECT item_a, item_b, p.n AS orders_together, a.n::BIGINT AS orders_a, b.n::BIGINT AS orders_b,
+       p.n * (SELECT count(DISTINCT order_id) FROM bought)::DOUBLE / (a.n::DOUBLE * b.n) AS lift
+FROM pairs p JOIN single a ON a.item_id = item_a JOIN single b ON b.item_id = item_b"""
+
+USER_RETENTION_WEEKLY = "WITH " + VALID_ORDERS + """,
+weeks AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', event_time)) AS DATE) AS week
+  FROM valid WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_later, count(*)::BIGINT AS users,
+       any_value(cohort_users)::BIGINT AS cohort_users, count(*)::DOUBLE / any_value(cohort_users) AS share
+FROM weeks JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week) GROUP BY 1, 2"""
+
+ZONE_DEMAND_GAP_FILLED = "WITH " + VALID_ORDERS + """,
+series AS (
+  SELECT city, zone, floor(epoch(event_time) / 300)::BIGINT AS w, count(*) AS n
+  FROM valid WHERE event_time IS NOT NULL GROUP BY ALL
+),
+grid AS (SELECT city, zone, unnest(range(min(w), max(w) + 1)) AS w FROM series GROUP BY city, zone),
+filled AS (
+  SELECT g.city, g.zone, g.w, coalesce(s.n, 0)::DOUBLE AS n
+  FROM grid g LEFT JOIN series s ON g.w = s.w AND g.city IS NOT DISTINCT FROM s.city AND g.zone IS NOT DISTINCT FROM s.zone
+),
+framed AS (
+  SELECT city, zone, w, list(n) OVER (PARTITION BY city, zone ORDER BY w ROWS BETWEEN CURRENT ROW AND 8 FOLLOWING) AS pts FROM filled
+)
+SELECT city, zone, to_timestamp(w * 300) AS time, pts[1:6] AS x, pts[7:9] AS y FROM framed WHERE len(pts) = 9"""
+
+# The level at an instant counts the trips that started up to it and haven't ended. It peaks where a
+# trip starts, or at the window's own start.
+PEAK_DELIVERIES_PER_CITY = f"""WITH
+events AS (
+  SELECT topic, {_text('order_id')} AS order_id, {_instant('event_time', True)} AS moment, {_text('city')} AS city,
+         upper({_text('processing_status')}) AS status
+  FROM order_messages WHERE {_OBJ} AND topic IN ('orders.placed', 'orders.processed', 'orders.delivered')
+),
+placed AS (
+  SELECT order_id, city FROM events WHERE topic = 'orders.placed' AND order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY moment NULLS LAST, city NULLS LAST) = 1
+),
+trips AS (
+  SELECT any_value(p.city) AS city, epoch_us(min(moment) FILTER (topic = 'orders.processed' AND status = 'PROCESSED')) AS s,
+         epoch_us(min(moment) FILTER (topic = 'orders.delivered')) AS e
+  FROM events JOIN placed p USING (order_id) GROUP BY order_id HAVING s < e
+),
+changes AS (
+  SELECT city, s AS moment, 1 AS up, 0 AS down FROM trips UNION ALL SELECT city, e, 0, 1 FROM trips
+),
+levels AS (
+  SELECT city, moment, sum(sum(up) - sum(down)) OVER (PARTITION BY city ORDER BY moment) AS level, sum(up) AS up, sum(down) AS down
+  FROM changes GROUP BY city, moment
+),
+known AS (
+  SELECT *, moment // 300000000 AS w, level - up + down AS before FROM levels
+)
+SELECT city, to_timestamp(w * 300) AS time, sum(up)::BIGINT AS started, sum(down)::BIGINT AS ended,
+       greatest(max(level), CASE WHEN min(moment) > w * 300000000 THEN arg_min(before, moment) END)::BIGINT AS peak
+FROM known GROUP BY city, w"""
+
+CITY_REPORT_HISTORY = "WITH " + VALID_ORDERS + """,
+bounds AS (
+  SELECT ceil(epoch_us(min(ingest_time)) / 3e8)::BIGINT AS lo, ceil(epoch_us(max(ingest_time)) / 3e8)::BIGINT AS hi FROM bronze_orders
+),
+runs AS (
+  SELECT city, order_id, unnest(range(greatest(lo, ceil(epoch_us(ingest_time) / 3e8)::BIGINT),
+                                      least(hi, floor((epoch_us(event_time) + 7200000000) / 3e8)::BIGINT) + 1)) AS run
+  FROM valid, bounds WHERE event_time IS NOT NULL
+)
+SELECT to_timestamp(run * 300) AS run_time, city, count(order_id)::BIGINT AS total_orders FROM runs GROUP BY run, city"""

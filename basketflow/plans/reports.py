@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketflow.functions.timefmt import local_wall_clock, utc_text
-from basketflow.operators import fulfilment, reports
+from basketflow.operators import baskets, fulfilment, reports, retention, road
 from basketflow.operators.dedup import dedup
 from basketflow.operators.lines import order_lines as explode_lines, with_catalog
 from basketflow.operators.series import demand_windows as windows_of
@@ -17,6 +17,7 @@ from basketflow.schemas import BRONZE_COLUMNS
 from basketflow.session import run_folder, table_path
 from basketflow.sources.sinks import export_report, read_report, write_table
 from basketflow.sources.tables import read_table
+from basketflow.sources.versions import current_path
 
 
 def revenue_per_city_day(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,8 +197,8 @@ def gold_lines_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _stored_silver(spark: SparkSession, source_dir: str, job: str) -> str:
     """The kept silver table, or a new one in the job's folder."""
-    return spark.conf.get(inputs.SILVER_TABLE_CONF, None) or inputs.write_silver(
-        spark, source_dir, run_folder(spark, job) + "/orders_silver")
+    path = spark.conf.get(inputs.SILVER_TABLE_CONF, None)
+    return current_path(spark, path) if path else inputs.write_silver(spark, source_dir, run_folder(spark, job) + "/orders_silver")
 
 
 def sql_lines_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -239,3 +240,18 @@ def quarantine_invalid_orders(spark: SparkSession, source_dir: str) -> DataFrame
 def order_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     processed, delivered = inputs.status_events(spark, source_dir)
     return fulfilment.order_funnel_daily(inputs.placed_events(spark, source_dir), processed, delivered)
+
+
+def peak_deliveries_per_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return road.peak_on_road(road.trips(road.order_events(inputs.messages(spark, source_dir))))
+
+
+def items_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Baskets are stored first, since items, pairs and their total are all counted from them."""
+    path = run_folder(spark, "items_bought_together") + "/baskets"
+    write_table(baskets.baskets(inputs.silver(spark, source_dir)), path)
+    return baskets.bought_together(read_table(spark, path))
+
+
+def user_retention_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return retention.weekly_retention(inputs.silver(spark, source_dir))

@@ -36,6 +36,8 @@ def _register(spark: SparkSession, name: str, path: str, fmt: str) -> None:
             raise ValueError(f"{full} is a managed table; dropping it would delete its files")
         spark.sql(f"DROP TABLE {full}")
     spark.catalog.createTable(full, path=path, source=fmt)
+    if any(column.isPartition for column in spark.catalog.listColumns(full)):
+        spark.catalog.recoverPartitions(full)
 
 
 def register_tables(spark: SparkSession, items_path: str, silver_path: str, fmt: str = "parquet") -> None:

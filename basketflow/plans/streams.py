@@ -12,12 +12,12 @@ import time
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from basketflow.operators.decode import conform
+from basketflow.operators.decode import conform, decode
 from basketflow.plans import inputs
 from basketflow.schemas import BRONZE_COLUMNS, EVENT_COLUMNS, MESSAGE_SCHEMA, PROCESSED_COLUMNS, TOPIC_PLACED, TOPIC_PROCESSED
 from basketflow.session import run_folder
-from basketflow.sources.messages import read_topic_stream
-from basketflow.sources.sinks import run_to_end, write_stream
+from basketflow.sources.messages import read_topic, read_topic_stream
+from basketflow.sources.sinks import run_chain, run_to_end, write_stream
 from basketflow.sources.tables import read_table, read_table_stream
 from basketflow.streaming import ingest, stateful
 from basketflow.streaming.ingest import Layout
@@ -59,7 +59,9 @@ def stream_restart_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest a topic of several files until one of them is committed, stop, and resume with the rest."""
     lay = _layout(spark, "restart_resume")
     source = lay.table("topic")
-    inputs.messages(spark, source_dir).repartition(RESTART_FILES).write.parquet(source)
+    inputs.messages(spark, source_dir).where(F.col("topic") == TOPIC_PLACED).repartition(RESTART_FILES).write.parquet(source)
+    if read_table(spark, source).isEmpty():
+        return decode(read_topic(spark, source, TOPIC_PLACED), keep=("msg_offset",))
     first = ingest.bronze_ingest(spark, source, lay, keep=("msg_offset",), max_files_per_trigger=1)
     deadline = time.time() + COMMIT_SECONDS
     while not first.recentProgress or all(p["numInputRows"] == 0 for p in first.recentProgress):
@@ -143,6 +145,13 @@ def delivered_orders_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, lay.table("delivered"))
 
 
+def fulfilment_chain_stream(spark: SparkSession, source_dir: str, starting: str = "earliest") -> DataFrame:
+    """Processing and delivery as two running streams, stopped once the last placed order is delivered."""
+    lay = _layout(spark, "fulfilment_chain")
+    run_chain(*ingest.fulfilment_chain(spark, inputs.messages_path(source_dir), lay, starting))
+    return read_table(spark, lay.table("delivered"))
+
+
 def stream_demand_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = _layout(spark, "stream_demand_windows")
     stream = read_table_stream(spark, inputs.bronze_path(source_dir), inputs.bronze(spark, source_dir).schema)

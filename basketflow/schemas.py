@@ -121,5 +121,8 @@ TOPIC_PLACED_V2 = "orders.placed.v2"
 TOPIC_PROCESSED = "orders.processed"
 TOPIC_DELIVERED = "orders.delivered"
 
+# What the status reports read of any placed, processed or delivered message.
+STATUS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ("event_time", "order_id", "city", "processing_status")])
+
 # Columns of the processed table: the decoded placed event without items, plus the stamp.
 PROCESSED_COLUMNS = [c for c in EVENT_COLUMNS if c != "items"] + ["order_processed_time"]

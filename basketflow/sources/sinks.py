@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,6 +44,32 @@ def run_to_end(query: StreamingQuery) -> None:
         raise error
 
 
+def run_chain(*queries: StreamingQuery) -> None:
+    """Let chained streams work off what is there, each after the one that feeds it, then stop them all.
+
+    If one fails, the others stop too, and its error is raised.
+    """
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def supervise(*queries: StreamingQuery, poll_seconds: float = 1.0) -> None:
+    """Wait while all streams run. When one ends, stop the others; if it failed, raise its error."""
+    try:
+        while all(query.isActive for query in queries):
+            time.sleep(poll_seconds)
+    finally:
+        for query in queries:
+            query.stop()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
+
+
 # Comma-separated text as the SQL layer writes it: no header, NULL as \\N, values untrimmed.
 DELIMITED_OPTIONS = {"header": "false", "nullValue": HIVE_NULL, "ignoreLeadingWhiteSpace": "false",
                      "ignoreTrailingWhiteSpace": "false"}

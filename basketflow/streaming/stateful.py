@@ -142,38 +142,41 @@ def placed_processed_join(placed: DataFrame, processed: DataFrame, within: str =
 
 
 def dedup_sink(stream: DataFrame, table: str, checkpoint: str, horizon_seconds: int = 600, key: str = "event_id",
-               time_col: str = "ingest_time", trigger: str = "2 seconds", available_now: bool = False) -> StreamingQuery:
+               time_col: str = "ingest_time", lateness_seconds: int = 600, trigger: str = "2 seconds",
+               available_now: bool = False) -> StreamingQuery:
     """Append a stream to ``table`` without copies: rows whose key was kept at most the horizon before.
 
     Rows are taken in ``time_col`` order, so a copy re-sent later than the horizon after the kept one
     is kept again. A row that arrives late is compared with the kept rows on both sides of its time,
-    and stays if none is near. The kept keys and times are a table by hour next to ``table``, of
-    which a batch reads only the hours around its own. Only keys and times are grouped; payloads
-    join the result. Batches write to their own partitions, so a replayed one replaces itself.
+    and stays if none is near.
+
+    The keys and times of kept rows are stored next to ``table`` until they are older than the horizon
+    and ``lateness_seconds`` together, counted from the newest row; then they are forgotten. A row later
+    than that is kept if nothing known is near. Two folders take turns: a batch reads the one before it and
+    replaces the other, so a replayed batch finds what it found the first time. Only keys and times are
+    grouped; payloads join the result.
     """
-    spark, seen, horizon = stream.sparkSession, f"{table}_seen", horizon_seconds * 1_000_000
-    schema = f"{key} string, kept_us long, hour long, batch_id long"
-    hour_us = 3_600_000_000
-    spark.createDataFrame([], schema).write.mode("append").partitionBy("hour", "batch_id").parquet(seen)
+    horizon, memory = horizon_seconds * 1_000_000, (horizon_seconds + lateness_seconds) * 1_000_000
+    schema = f"{key} string, kept_us long"
 
     def keep_first(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(F.col(key).isNotNull()).withColumn("kept_us", F.unix_micros(F.col(time_col)))
+        spark = batch.sparkSession
+        rows = batch.filter(F.col(key).isNotNull()).withColumn("kept_us", F.unix_micros(F.col(time_col))).persist()
+        known = (spark.read.schema(schema).parquet(f"{table}_seen/{(batch_id - 1) % 2}") if batch_id
+                 else spark.createDataFrame([], schema))
+        before = known.groupBy(key).agg(F.collect_set("kept_us").alias("before"))
         times = rows.groupBy(key).agg(F.sort_array(F.collect_set("kept_us")).alias("times"))
-        first, last = rows.agg(F.min("kept_us"), F.max("kept_us")).first()
-        if first is None:
-            return
-        near = F.col("hour").between((first - horizon) // hour_us, (last + horizon) // hour_us)
-        before = (spark.read.schema(schema).parquet(seen).filter(near & (F.col("batch_id") != batch_id))
-                  .groupBy(key).agg(F.collect_set("kept_us").alias("before")))
-        known = F.coalesce("before", F.array().cast("array<bigint>"))
-        kept = F.aggregate("times", known, lambda old, t: F.when(
+        seen = F.coalesce("before", F.array().cast("array<bigint>"))
+        kept = F.aggregate("times", seen, lambda old, t: F.when(
             F.exists(old, lambda k: F.abs(t - k) <= horizon), old).otherwise(F.array_append(old, t)))
-        fresh = (times.join(before, key, "left").select(key, F.explode(F.array_except(kept, known)).alias("kept_us"))
-                 .withColumn("hour", F.floor(F.col("kept_us") / hour_us)).withColumn("batch_id", F.lit(batch_id)))
-        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id").parquet(seen)
-        own = spark.read.schema(schema).parquet(seen).filter(near & (F.col("batch_id") == batch_id)).select(key, "kept_us")
-        (rows.join(own, [key, "kept_us"]).dropDuplicates([key, "kept_us"]).select(*batch.columns)
+        fresh = times.join(before, key, "left").select(key, F.explode(F.array_except(kept, seen)).alias("kept_us")).persist()
+        newest = fresh.select("kept_us").unionAll(known.select("kept_us")).agg(F.max("kept_us")).first()[0]
+        (known.unionAll(fresh).filter(F.col("kept_us") >= (newest or 0) - memory)
+         .write.mode("overwrite").parquet(f"{table}_seen/{batch_id % 2}"))
+        (rows.join(fresh, [key, "kept_us"]).dropDuplicates([key, "kept_us"]).select(*batch.columns)
          .write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}"))
+        fresh.unpersist()
+        rows.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(keep_first)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()

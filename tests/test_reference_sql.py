@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from basketflow.plans import catalog, forecast, messages, reference_sql as ref, reports, streams
+from basketflow.plans import catalog, forecast, kept, messages, reference_sql as ref, reports, streams
 from tests.conftest import assert_same_rows, duck_for
 
 CASES = {
@@ -65,6 +65,13 @@ CASES = {
     "read_table_stream": (streams.read_table_stream_job, ref.READ_TABLE_SNAPSHOT),
     "placed_processed_stream_join": (streams.placed_processed_stream_join, ref.PLACED_PROCESSED_PAIRS),
     "order_status_upsert": (streams.order_status_upsert, ref.ORDER_STATUS),
+    "compact_bronze_table": (kept.compact_bronze_table, ref.COMPACT_BRONZE_TABLE),
+    "gold_refresh_from_silver": (kept.gold_refresh_from_silver, ref.GOLD_REFRESH_FROM_SILVER),
+    "city_report_history": (kept.city_report_history, ref.CITY_REPORT_HISTORY),
+    "items_bought_together": (reports.items_bought_together, ref.ITEMS_BOUGHT_TOGETHER),
+    "user_retention_weekly": (reports.user_retention_weekly, ref.USER_RETENTION_WEEKLY),
+    "zone_demand_gap_filled": (forecast.zone_demand_gap_filled, ref.ZONE_DEMAND_GAP_FILLED),
+    "peak_deliveries_per_city": (reports.peak_deliveries_per_city, ref.PEAK_DELIVERIES_PER_CITY),
 }
 
 ACTIVE = {k: v for k, v in CASES.items() if v[1] is not None}

@@ -12,7 +12,8 @@ from basketflow.schemas import BRONZE_SCHEMA
 from basketflow.sources.catalog import catalog_rows
 
 # Made-up texts that a lenient reader would take for objects.
-BROKEN = ['{"a":1} x', '{"a":1}]', '{"a":1}}', "{'a':1}", '{"a":[1,2', '{"a":NaN}', "[1]", "5", '"{}"', "", '{"a":1},{"b":2}', '{"a":1}],[0', None]
+BROKEN = ['{"a":1} x', '{"a":1}]', '{"a":1}}', "{'a':1}", '{"a":[1,2', '{"a":NaN}', "[1]", "5", '"{}"', "", '{"a":1},{"b":2}', '{"a":1}],[0', '{"a":1},0]',
+          '{"a":1},"b"]', '{"a":1},0] }', '{"a":1},"v":[2],0]}', '{"a":[1]},"v":{"b":[2]}', None]
 
 
 def test_only_whole_objects_count(spark):
