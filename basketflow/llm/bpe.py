@@ -1,10 +1,7 @@
 """Byte-level BPE over a corpus that encodes each distinct word once.
 
-Texts are cut into pre-tokens at white space. Documents are dealt into blocks; each block sends
-its distinct words to the words' own partitions, where every distinct word of the corpus is
-encoded once, and gets the ids back in the order in which it sent the words. There each text is
-put together again from its words by position. Only distinct words travel, so a word that fills
-the corpus weighs no more than a rare one. Decoding looks ids up in the table of token bytes.
+Texts are cut into pre-tokens at white space, which no token crosses. Decoding looks ids up in the
+table of token bytes.
 
 A null or empty text gives no ids. Texts are encoded whole; one result row for each input row,
 repeated keys included. Special tokens have no meaning here: their strings are ordinary text.
@@ -14,18 +11,16 @@ from __future__ import annotations
 
 import base64
 import re
-import zlib
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
-import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from basketflow.llm.wordwise import encode_chunks
 
 #: How the rank files' tokenizers split text; every match is encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -33,10 +28,6 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SPACE = "\t-\r \x85\xa0" + "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 #: Stretches of text that no match of PATTERN crosses.
 WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: This byte occurs in no UTF-8 text.
-BETWEEN = b"\xff"
-#: Compression of what travels between blocks and words.
-LEVEL = 7
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -49,70 +40,19 @@ def _encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def _words(texts: pa.ChunkedArray, parts: int) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
-    """Word numbers of all texts, their count per text, the distinct words in a fixed order, and
-    where each of the ``parts`` begins in that order."""
-    numbers: defaultdict[str, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    # One text's words at a time; of the others only their numbers stay in memory.
-    found = [np.fromiter(map(numbers.__getitem__, WORD.findall(x or "")), np.int32) for x in texts.to_pylist()]
-    words = [w.encode() for w in numbers]
-    part = np.fromiter((zlib.crc32(w) % parts for w in words), np.int64, len(words))
-    order = sorted(range(len(words)), key=lambda i: (part[i], words[i]))
-    number = np.empty(len(words), np.int64)
-    number[order] = np.arange(len(words))
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    return number[np.concatenate(found)], sizes, [words[i] for i in order], np.searchsorted(part[order], np.arange(parts + 1))
-
-
-def encode(documents: DataFrame, ranks: dict[bytes, int], *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``ids``, the token ids of each row's text as the tokenizer's library gives them."""
-    spark = documents.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = spark.sparkContext.broadcast(ranks)
-    width = "<u2" if max(ranks.values()) < 1 << 16 else "<i4"
-    rows = documents.select(F.pmod(F.xxhash64(key, text), F.lit(parts)).cast("int").alias("block"),
-                            F.col(key).alias("key"), F.col(text).alias("text"))
-    kind = rows.schema["key"].dataType
-
-    def distinct(block: pa.Table) -> pa.Table:
-        _, _, words, starts = _words(block["text"], parts)
-        full = np.flatnonzero(np.diff(starts))
-        packed = [zstandard.compress(BETWEEN.join(words[starts[i]:starts[i + 1]]), LEVEL) for i in full]
-        return pa.table({"block": pa.array(np.full(len(full), block["block"][0].as_py()), pa.int32()),
-                         "part": pa.array(full, pa.int32()), "words": pa.array(packed, pa.binary())})
-
-    def encoded(part: pa.Table) -> pa.Table:
-        one, known = _encoder(shared.value).encode_ordinary, {}
-        packed = []
-        for blob in part["words"]:
-            words = zstandard.decompress(blob.as_py()).split(BETWEEN)
-            ids = [known.get(w) or known.setdefault(w, one(w.decode())) for w in words]
-            sizes = np.fromiter(map(len, ids), "<i4", len(ids))
-            packed.append(zstandard.compress(sizes.tobytes() + np.concatenate(ids).astype(width).tobytes(), LEVEL))
-        return pa.table({"block": part["block"], "part": part["part"], "ids": pa.array(packed, pa.binary())})
-
-    def rejoined(block: pa.Table, answers: pa.Table) -> pa.Table:
-        codes, sizes, _, starts = _words(block["text"], parts)
-        counts, ids = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
-        for part, blob in sorted(zip(answers["part"].to_pylist(), answers["ids"].to_pylist())):
-            values, n = zstandard.decompress(blob), int(starts[part + 1] - starts[part])
-            counts.append(np.frombuffer(values, "<i4", n))
-            ids.append(np.frombuffer(values, width, offset=4 * n))
-        counts, ids = np.concatenate(counts), np.concatenate(ids)
-        first = np.cumsum(counts) - counts
-        ends = np.concatenate([[0], np.cumsum(counts[codes])])
-        flat = ids[np.arange(ends[-1]) + np.repeat(first[codes] - ends[:-1], counts[codes])]
-        offsets = ends[np.concatenate([[0], np.cumsum(sizes)])]
-        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
-        return pa.table({"key": block["key"], "ids": lists})
-
-    blocks = rows.groupBy("block")
-    answers = (blocks.applyInArrow(distinct, "block int, part int, words binary")
-               .groupBy("part").applyInArrow(encoded, "block int, part int, ids binary"))
-    return (blocks.cogroup(answers.groupBy("block"))
-            .applyInArrow(rejoined, StructType([StructField("key", kind), StructField("ids", ArrayType(IntegerType()))]))
-            .withColumnRenamed("key", key))
+def encode(documents: DataFrame, ranks: dict[bytes, int], *, key: str = "doc_id", text: str = "text", decoded: str | None = None) -> DataFrame:
+    """``key`` and ``ids``, the token ids of each row's text as the tokenizer's library gives them.
+
+    With ``decoded``, a column of that name holds the bytes that the ids stand for.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(ranks)
+    return encode_chunks(documents, WORD.findall, lambda: partial(_encoder(shared.value).encode_ordinary_batch, num_threads=1), key, text,
+                         lambda: _decoder(shared.value), StructField(decoded, BinaryType()) if decoded else None)
+
+
+def _decoder(ranks: dict[bytes, int]) -> Callable[[list[int]], bytes]:
+    table = {rank: token for token, rank in ranks.items()}.__getitem__
+    return lambda ids: b"".join(map(table, ids))
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int], *, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
@@ -121,11 +61,11 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], *, ids: str = "ids", deco
     shared = tokens.sparkSession.sparkContext.broadcast(ranks)
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = {rank: token for token, rank in shared.value.items()}.__getitem__
+        joined = _decoder(shared.value)
         for batch in batches:
             lists = batch[ids]
             at, flat = lists.offsets.to_numpy(), lists.values.to_numpy(zero_copy_only=False)
-            texts = [b"".join(map(table, flat[a:b].tolist())) for a, b in zip(at, at[1:])]
+            texts = [joined(flat[a:b].tolist()) for a, b in zip(at, at[1:])]
             column = pc.if_else(lists.is_valid(), pa.array(texts, pa.binary()), None)
             yield pa.record_batch([*batch.columns, column], names=[*batch.schema.names, decoded])
 

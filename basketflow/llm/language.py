@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from basketflow.llm.words import Grams, coded, slices, totals
 
@@ -175,16 +175,16 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
     """
     added = "lang_pred string, score double" + ", spans array<struct<lang:string,first_word:int,n_words:int>>" * spans
     added = StructType.fromDDL(added)
-    documents = documents.drop(*added.names)
     shared = documents.sparkSession.sparkContext.broadcast((model.languages, model.emissions, model.switches))
 
-    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def labelled(texts: pa.Array) -> Iterator[pa.StructArray]:
         languages, emissions, switches = shared.value
         names = pa.array([*languages, UNKNOWN], pa.string())
         k, moves = len(languages), np.exp(switches)
-        for part in slices(batches, text):
-            codes, words, starts = _letters(part[text])
-            filled = (pc.binary_length(words).to_numpy(zero_copy_only=False) > 0)[codes]
+        for part in slices([pa.record_batch([texts], names=["text"])], "text"):
+            codes, words, starts = _letters(part["text"])
+            # Marks alone, as in some symbols, are no word.
+            filled = pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)[codes]
             codes, starts = codes[filled], np.concatenate([[0], np.cumsum(filled)])[starts]
             sizes = np.diff(starts)
             best, score = np.full(len(sizes), k), np.zeros(len(sizes))
@@ -204,9 +204,16 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
             columns = [names.take(pa.array(best)), pa.array(score)]
             if spans:
                 columns.append(_runs(chosen, starts, names))
-            yield pa.record_batch([*part.columns, *columns], names=[*part.schema.names, *added.names])
+            yield pa.StructArray.from_arrays(columns, added.names)
+
+    # Only texts go to Python and only labels come back; the other columns stay where they are.
+    @F.arrow_udf(added)
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays(labelled(texts))
 
-    return documents.mapInArrow(labelled, StructType([*documents.schema.fields, *added.fields]))
+    result = documents.drop(*added.names).withColumn("_found", found(text))
+    return result.select("*", "_found.*").drop("_found")
 
 
 def _runs(labels: np.ndarray, starts: np.ndarray, names: pa.StringArray) -> pa.ListArray:

@@ -50,7 +50,9 @@ def _part(rng: random.Random, kind: str) -> str:
 
 
 def _article(rng: random.Random) -> str:
-    blocks = [f"<h1 data-main>{_words(rng, 12)}</h1>"] * (rng.random() < 0.7)
+    title = f"<h1 data-main>{_words(rng, 12)}</h1>"
+    # Some articles have a header of their own around the headline.
+    blocks = [f"<header data-main>{title}</header>" if rng.random() < 0.12 else title] * (rng.random() < 0.7)
     for _ in range(int(25 ** rng.random())):
         kind = rng.random()
         if kind < 0.08:
@@ -70,7 +72,7 @@ def _article(rng: random.Random) -> str:
     return f"<{tag}{name} data-main>{''.join(blocks)}</{tag}>"
 
 
-def training_pages(count: int = 500, seed: int = 5) -> list[str]:
+def training_pages(count: int = 1_000, seed: int = 5) -> list[str]:
     """``count`` pages with the parts of a site around one article each; a few have no article."""
     rng = random.Random(seed)
     pages = []

@@ -15,6 +15,7 @@ input are rated one by one. Without labelled rows every rate is 1.
 from __future__ import annotations
 
 from dataclasses import dataclass
+import warnings
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -89,13 +90,16 @@ def _rate(steps: list[list[float]], least: float) -> Column:
 
 
 def fit_rates(members: DataFrame, targets: list[float] | None = None, *, temper: float = 0.7, least: float = 0.0,
-              max_steps: int = 25, tolerance: float = 1e-3) -> tuple[Column, list[float], list[float]]:
+              max_steps: int = 100, tolerance: float = 1e-3) -> tuple[Column, list[float], list[float]]:
     """The rate of each row of ``members(tokens, membership)``, and the domains' target and expected tokens.
 
     ``targets`` are the domains' shares of the mix; without them, the present shares to the power
     ``temper``. With ``least`` 0 the mix keeps the present number of tokens. With a larger one, no
     document's rate falls below it, and the mix is as large as that takes. The steps minimise the squared
-    distance to the targets, each domain scaled by its own curvature.
+    distance to the targets, each domain divided by its present tokens. Those are also what its shares
+    have in common with all domains' shares, so no step overshoots, however much the domains overlap.
+    Targets that no rates can reach are approached as far as that goes; the last list tells how far. A
+    warning says so if the rates still change after ``max_steps``.
     """
     k = len(members.select("membership").schema and (members.select("membership").first() or [[]])[0])
     if not k:
@@ -112,14 +116,15 @@ def fit_rates(members: DataFrame, targets: list[float] | None = None, *, temper:
     wanted = [x / sum(wanted) for x in wanted]
     size = max([whole] * (not least) + [least * x / w for x, w in zip(now, wanted) if w > 0 and least])
     goal = [size * w for w in wanted]
-    curve = members.agg(*(F.sum(F.col("tokens") * F.pow(F.get("membership", F.lit(j)), 2)) for j in range(k))).first()
     steps: list[list[float]] = []
     reached = now
     moved = size
     while len(steps) < max_steps and moved > tolerance * size:
-        steps.append([(a - b) / c if c else 0.0 for a, b, c in zip(reached, goal, curve)])
+        steps.append([(a - b) / x if x else 0.0 for a, b, x in zip(reached, goal, now)])
         before, reached = reached, totals(_rate(steps, least))
         moved = max(abs(a - b) for a, b in zip(reached, before))
+    if moved > tolerance * size:
+        warnings.warn(f"the rates still change after {max_steps} steps", stacklevel=2)
     return _rate(steps, least), goal, reached
 
 

@@ -164,7 +164,7 @@ def _features(page: Page, odds: dict[str, float]) -> np.ndarray:
     return np.array(rows, np.float64)
 
 
-def train_pages(count: int = 500, seed: int = 5) -> PageModel:
+def train_pages(count: int = 1_000, seed: int = 5) -> PageModel:
     """Fit the model on ``count`` invented layouts."""
     pages = [parse(x) for x in training_pages(count, seed)]
     uses: dict[str, list[int]] = {}
@@ -208,7 +208,7 @@ def extract_text(pages: DataFrame, model: PageModel, *, source: str = "html", te
             for page in parsed:
                 kept = _decode(page.parents, scores[start:start + len(page.parents)])
                 start += len(page.parents)
-                texts.append("\n".join(block for owner, block in page.blocks if kept[owner] and owner))
+                texts.append("\n".join(block for owner, block in page.blocks if kept[owner] and (owner or len(kept) == 1)))
             yield pa.record_batch([*(part[f.name] for f in others), pa.array(texts, pa.string())], names=[*(f.name for f in others), text])
 
     return pages.mapInArrow(extracted, StructType([*others, StructField(text, StringType())]))

@@ -20,7 +20,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from basketflow.llm.words import Grams, coded, slices, totals
 
@@ -111,18 +110,20 @@ def train_quality(documents: DataFrame, labels: DataFrame, *, max_documents: int
 
 def score_quality(documents: DataFrame, model: QualityModel, text: str = "text", score: str = "score") -> DataFrame:
     """Add the probability of label 1 as column ``score``, in place of any column of that name."""
-    documents = documents.drop(score)
     shared = documents.sparkSession.sparkContext.broadcast((model.weights, model.bias))
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only texts go to Python and only scores come back; the other columns stay where they are.
+    @F.arrow_udf("double")
+    def scored(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         weights, bias = shared.value
-        for batch in slices(batches, text):
-            codes, starts, grams = _features(batch[text])
-            again = _repeats(codes, starts)
-            summed = totals(grams.sums(weights)[codes] + weights[REPEAT] * again, starts)
-            count = totals(grams.sizes()[codes] + again, starts)
-            values = 1 / (1 + np.exp(-(summed / np.maximum(count, 1) + bias)))
-            yield pa.record_batch([*batch.columns, pa.array(values)], names=[*batch.schema.names, score])
-
-    schema = StructType([*documents.schema.fields, StructField(score, DoubleType())])
-    return documents.mapInArrow(scored, schema)
+        for batch in texts:
+            found = [np.zeros(0)]
+            for part in slices([pa.record_batch([batch], names=["text"])], "text"):
+                codes, starts, grams = _features(part["text"])
+                again = _repeats(codes, starts)
+                summed = totals(grams.sums(weights)[codes] + weights[REPEAT] * again, starts)
+                count = totals(grams.sizes()[codes] + again, starts)
+                found.append(1 / (1 + np.exp(-(summed / np.maximum(count, 1) + bias))))
+            yield pa.array(np.concatenate(found))
+
+    return documents.drop(score).withColumn(score, scored(text))

@@ -58,8 +58,7 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again; digests of the ids and of the decoded bytes."""
-    ranks = read_ranks()
-    tokens = bpe.decode(bpe.encode(_table(spark, folder, "documents"), ranks), ranks)
+    tokens = bpe.encode(_table(spark, folder, "documents"), read_ranks(), decoded="decoded")
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                          F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
                          F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -1,8 +1,12 @@
 """Stages of the corpus pipeline on small rows with known results."""
 
 import hashlib
+import os
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from basketflow.llm import language, queries
 
@@ -43,3 +47,23 @@ def test_mixing_stage_keeps_every_row(spark):
     found = corpus_pipeline.balanced_languages(spark, docs, "")
     assert found.columns == docs.columns and {tuple(r) for r in found.collect()} == set(rows)
     assert found.where("lang = 'en'").count() == 90 and found.where("lang = 'de'").count() > 10
+
+
+def test_stages_with_clashing_columns_and_without_rows(spark, monkeypatch, small_dir):
+    monkeypatch.setattr(queries, "read_ranks", lambda: {bytes([i]): i for i in range(256)})
+    rows = spark.read.parquet(f"{small_dir}/documents.parquet").select("*", *[F.lit(i).alias(c) for i, c in enumerate(
+        ["copies", "score", "rate", "lang_pred", "tokens", "membership", "label", "key"])])
+    for docs in (rows, rows.limit(0)):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, docs, small_dir)
+            assert kept.columns == docs.columns, name
+            assert kept.count() >= 0 if docs is rows else kept.count() == 0, name
+        assert corpus_pipeline.token_ids(spark, docs, small_dir).count() == docs.count()
+
+
+def test_run_chains_all_stages(spark, small_dir):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    found = corpus_pipeline.run(spark, small_dir)
+    assert found.columns == ["doc_id", "ids", "decoded_sha256"]
+    assert 0 < found.select("doc_id").distinct().count() < spark.read.parquet(f"{small_dir}/documents.parquet").count()

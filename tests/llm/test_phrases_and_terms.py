@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from basketflow.llm import divergence, phrases, pieces
+from basketflow.llm import divergence, phrases, pieces, wordwise
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -113,7 +113,7 @@ def model():
 
 
 def test_pieces_equal_the_library(spark, monkeypatch, model):
-    monkeypatch.setattr(pieces, "BLOCK_BYTES", 900)
+    monkeypatch.setattr(wordwise, "BLOCK_BYTES", 900)
     texts = ["", None, " ", "   ", "a", " a", "a ", "a   b  ", "▁", "a▁b ▁ c", "\ta\r\n b\x00", "🤖 ﬁ é ﻿ <s> </s>", "x" * 3_000,
              "word " * 4_000, *[r[1] for r in made_up_rows()]]
     rows = [(i // 2, t) for i, t in enumerate(texts)]

@@ -4,7 +4,7 @@ import itertools
 
 import numpy as np
 
-from basketflow.llm import language, quality
+from basketflow.llm import language, mixing, pages, quality
 
 ODD = [(901, None), (902, ""), (903, "12 34 !!"), (904, "the cat " * 20_000), (905, "the cat"), (905, "the cat")]
 ENGLISH = "the cat and the dog of this house went to that town with them"
@@ -73,3 +73,28 @@ def test_quality_without_labels_is_undecided(spark):
     labels = spark.createDataFrame([], "doc_id long, label int")
     model = quality.train_quality(documents, labels)
     assert all(abs(r.score - 0.5) < 0.2 for r in quality.score_quality(documents, model).collect())
+
+
+def test_symbols_with_marks_are_no_words(spark):
+    model = language.LanguageModel(["en"], np.zeros((language.BUCKETS, 1)), np.zeros((1, 1)))
+    rows = spark.createDataFrame([(1, "12 \u2764\ufe0f 34"), (2, "a\u0301"), (3, "\u0301")], "doc_id long, text string")
+    found = language.identify_language(rows, model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["und", "en", "und"]
+
+
+def test_rates_of_overlapping_domains_are_the_least_change(spark):
+    shares = [[0.24, 0.19, 0.19, 0.19, 0.19], [0.19, 0.24, 0.19, 0.19, 0.19], [0.2] * 5]
+    members = spark.createDataFrame([(100, m) for m in shares * 20], "tokens long, membership array<double>")
+    rate, goal, reached = mixing.fit_rates(members, [0.21, 0.2, 0.197, 0.197, 0.196])
+    rates = [r[0] for r in members.select(rate).distinct().collect()]
+    assert max(rates) < 2 and abs(sum(reached) / sum(goal) - 1) < 0.01
+    # Nothing but the steps' own size keeps like domains from being overshot.
+    assert all(abs(a / b - 1) < 0.05 for a, b in zip(reached, goal))
+
+
+def test_article_headers_and_plain_text_are_kept(spark):
+    body = "<p>" + "Some words of a text. " * 20 + "</p>"
+    rows = [(1, f"<body><header>Site</header><article><header><h1>Title</h1></header>{body}</article></body>"), (2, "Only &amp; text\n here"), (3, None)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, html string"), pages.train_pages()).orderBy("page_id").collect()
+    assert [r.text.split("\n")[0] for r in found] == ["Title", "Only & text here", ""]
+    assert pages.extract_text(spark.createDataFrame([], "page_id long, html string"), pages.train_pages(20)).count() == 0
