@@ -27,7 +27,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier scores as good."""
+    """Documents that the quality classifier scores as good; null and empty texts get the score of a text without features."""
     scored = quality.score_quality(docs, queries.quality_model(spark, sf_dir), score="_quality")
     return scored.where(F.col("_quality") >= queries.GOOD).select(docs.columns)
 
@@ -55,14 +55,14 @@ def balanced_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     docs = _numbered(docs)
     members = kept(mixing.with_membership(docs, mixing.label_words(docs, "lang"), key="_row"), "membership")
     rate, _, _ = mixing.fit_rates(members, least=1.0)
-    copies = mixing.with_copies(members, rate, key="_row").select("_row", "copies")
-    return docs.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("_row", "copies", "_copy")
+    copies = mixing.with_copies(members, rate, key="_row").select("_row", F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
+    return docs.join(copies, "_row").drop("_row", "_copy")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's token ids, and the digest of the text that they decode to."""
+    """Every document's token ids, and the digest of the text that they decode to; null and empty texts have no ids."""
     ranks = queries.read_ranks()
-    return bpe.decode(bpe.encode(docs, ranks), ranks).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    return bpe.encode(docs, ranks, decoded="decoded").withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
