@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketflow.functions.timefmt import utc_date
-from basketflow.operators import history, reports
+from basketflow.operators import history, reports, stock
 from basketflow.operators.series import demand_series
 from basketflow.operators.silver import to_silver
 from basketflow.plans import inputs
@@ -49,6 +49,12 @@ def gold_refresh_from_silver(spark: SparkSession, source_dir: str, root: str | N
     return found.select("gold", "city", "category", "time", "value")
 
 
+def demand_features(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the features of every city's demand as a gold table, replacing the one before."""
+    features = stock.demand_features(inputs.silver(spark, source_dir))
+    return replace_table(features, f"{root or run_folder(spark, 'demand_features')}/gold_demand_features")
+
+
 def city_report_history(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The city report of every five minutes from the first to the last arrival in bronze."""
     root = root or run_folder(spark, "city_report_history")

@@ -565,3 +565,50 @@ runs AS (
   FROM valid, bounds WHERE event_time IS NOT NULL
 )
 SELECT to_timestamp(run * 300) AS run_time, city, count(order_id)::BIGINT AS total_orders FROM runs GROUP BY run, city"""
+
+DEMAND_FEATURES = "WITH " + VALID_ORDERS + """,
+series AS (
+  SELECT city, floor(epoch(event_time) / 300)::BIGINT AS w, count(*)::BIGINT AS n FROM valid WHERE event_time IS NOT NULL GROUP BY ALL
+),
+grid AS (SELECT city, unnest(range(min(w), max(w) + 1)) AS w, max(w) AS last, min(w) AS first FROM series GROUP BY city),
+filled AS (
+  SELECT g.*, coalesce(s.n, 0) AS n FROM grid g LEFT JOIN series s ON g.w = s.w AND g.city IS NOT DISTINCT FROM s.city
+)
+SELECT city, to_timestamp(w * 300) AS time, n AS orders,
+       CASE WHEN w - 5 >= first THEN sum(n) OVER (PARTITION BY city ORDER BY w RANGE BETWEEN 5 PRECEDING AND CURRENT ROW) END::BIGINT AS last_30_min,
+       sum(n) OVER (PARTITION BY city ORDER BY w RANGE BETWEEN 288 PRECEDING AND 288 PRECEDING)::BIGINT AS day_before,
+       sum(n) OVER (PARTITION BY city ORDER BY w RANGE BETWEEN 2016 PRECEDING AND 2016 PRECEDING)::BIGINT AS week_before,
+       ((w * 300 + 19800) // 3600 % 24)::INTEGER AS local_hour, (((w * 300 + 19800) // 86400 + 3) % 7 + 1)::INTEGER AS local_weekday,
+       CASE WHEN w + 3 <= last THEN sum(n) OVER (PARTITION BY city ORDER BY w RANGE BETWEEN 1 FOLLOWING AND 3 FOLLOWING) END::BIGINT AS next_15_min
+FROM filled"""
+
+ITEM_DEMAND_FORECAST = "WITH " + VALID_ORDERS + """,
+once AS (
+  SELECT DISTINCT * EXCLUDE (ingest_time), CAST(timezone('UTC', event_time) AS DATE) AS date FROM valid WHERE event_time IS NOT NULL
+),
+recent AS (SELECT city, date, unnest(items) AS x, (SELECT max(date) FROM once) AS last FROM once),
+lines AS (
+  SELECT city, date, last, json_extract_string(x, '$.item_id') AS item_id, json_extract_string(x, '$.quantity')::BIGINT AS n
+  FROM recent WHERE date > last - 28
+),
+items AS (SELECT DISTINCT city, item_id, last FROM lines WHERE item_id IS NOT NULL),
+days AS (SELECT city, item_id, last + unnest(range(1, 8))::INTEGER AS day FROM items)
+SELECT d.city, d.item_id, d.day, coalesce(sum(l.n), 0)::DOUBLE / 4 AS expected_units
+FROM days d LEFT JOIN lines l ON d.item_id = l.item_id AND d.city IS NOT DISTINCT FROM l.city AND isodow(d.day) = isodow(l.date)
+GROUP BY ALL"""
+
+STUCK_ORDERS = f"""WITH
+events AS (
+  SELECT topic, {_text('order_id')} AS order_id, {_instant('event_time', True)} AS moment, upper({_text('processing_status')}) AS status
+  FROM order_messages WHERE {_OBJ}
+),
+orders AS (
+  SELECT order_id, min(moment) FILTER (topic = 'orders.placed') AS placed, min(moment) FILTER (topic = 'orders.processed') AS processed,
+         min(moment) FILTER (topic = 'orders.processed' AND status = 'PROCESSED') AS ready, min(moment) FILTER (topic = 'orders.delivered') AS delivered
+  FROM events WHERE order_id IS NOT NULL GROUP BY order_id
+),
+stages AS (
+  SELECT order_id, 'processing' AS stage, placed + INTERVAL 1 HOUR AS due_time, processed AS done_time FROM orders
+  UNION ALL SELECT order_id, 'delivery', ready + INTERVAL 1 HOUR, delivered FROM orders
+)
+SELECT * FROM stages WHERE due_time < coalesce(done_time, (SELECT max(msg_time) FROM order_messages))"""

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketflow.functions.timefmt import local_wall_clock, utc_text
-from basketflow.operators import baskets, fulfilment, reports, retention, road
+from basketflow.operators import baskets, fulfilment, reports, retention, road, stock
 from basketflow.operators.dedup import dedup
 from basketflow.operators.lines import order_lines as explode_lines, with_catalog
 from basketflow.operators.series import demand_windows as windows_of
@@ -255,3 +255,7 @@ def items_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_retention_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
     return retention.weekly_retention(inputs.silver(spark, source_dir))
+
+
+def item_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stock.item_demand_forecast(inputs.silver(spark, source_dir))

@@ -179,6 +179,17 @@ def order_status_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
         "order_id", "status", "status_time", "source_topic", "events")
 
 
+def stuck_orders_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders not processed, or not delivered, within an hour of the stage before.
+
+    The stream keeps one row of progress for each order; the report can be read from it at any time.
+    """
+    lay = _layout(spark, "stuck_orders")
+    progress = stateful.order_progress(read_table_stream(spark, inputs.messages_path(source_dir), MESSAGE_SCHEMA))
+    _finish(stateful.upsert_sink(progress, lay.table("progress"), lay.checkpoint("progress"), ["order_id"], available_now=True))
+    return stateful.stuck_orders(stateful.read_upserts(spark, lay.table("progress"), ["order_id"]))
+
+
 def placed_processed_stream_join(spark: SparkSession, source_dir: str) -> DataFrame:
     lay = _layout(spark, "placed_processed_join")
     source = inputs.messages_path(source_dir)

@@ -9,7 +9,7 @@ of the latest batch. Spark keeps the aggregation state in the checkpoint across
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from basketflow.functions.timefmt import parse_utc_instant
 from basketflow.operators.decode import parsed, text_of
 from basketflow.operators.lines import order_lines
 from basketflow.operators.silver import to_silver
-from basketflow.schemas import TOPIC_DELIVERED, TOPIC_PROCESSED
+from basketflow.schemas import STATUS_SCHEMA, TOPIC_DELIVERED, TOPIC_PLACED, TOPIC_PROCESSED
 
 BATCH_COLUMN = "batch_id"
 SNAPSHOT_COLUMN = "upto"
@@ -119,6 +119,40 @@ def current_status(events: DataFrame) -> DataFrame:
             .select("order_id", "_b.status", "_b.status_time", "_b.source_topic", "events"))
 
 
+def order_progress(records: DataFrame) -> DataFrame:
+    """Per order id, the earliest time of each stage so far and the latest broker time.
+
+    Messages without an order id share one row, which only tells how far the stream has come. The state
+    keeps one row for each order, so a late or repeated message corrects or confirms it.
+    """
+    known = F.col("topic").isin(TOPIC_PLACED, TOPIC_PROCESSED, TOPIC_DELIVERED)
+    fields = {c: text_of(F.col(f"_e.{c}")) for c in ("order_id", "event_time", "processing_status")}
+    events = parsed(records, STATUS_SCHEMA, keep=("topic", "msg_time")).select(
+        "topic", "msg_time", F.when(known, fields["order_id"]).alias("order_id"), parse_utc_instant(fields["event_time"]).alias("at"),
+        F.upper(fields["processing_status"]).alias("status"))
+
+    def earliest(condition: str) -> Column:
+        return F.min(F.expr(f"if(order_id is not null and {condition}, at, null)"))
+
+    return events.groupBy("order_id").agg(
+        earliest(f"topic = '{TOPIC_PLACED}'").alias("placed"), earliest(f"topic = '{TOPIC_PROCESSED}'").alias("processed"),
+        earliest(f"topic = '{TOPIC_PROCESSED}' and status = 'PROCESSED'").alias("ready"),
+        earliest(f"topic = '{TOPIC_DELIVERED}'").alias("delivered"), F.max("msg_time").alias("seen"))
+
+
+def stuck_orders(progress: DataFrame, hours: int = 1) -> DataFrame:
+    """``order_id, stage, due_time, done_time`` of stages that took longer than ``hours`` or are overdue now.
+
+    Now is the latest broker time that the stream has seen.
+    """
+    now = progress.agg(F.max("seen")).first()[0]
+    stages = F.array(F.struct(F.lit("processing").alias("stage"), F.col("placed").alias("start"), F.col("processed").alias("done_time")),
+                     F.struct(F.lit("delivery").alias("stage"), F.col("ready").alias("start"), F.col("delivered").alias("done_time")))
+    due = progress.where("order_id is not null").select("order_id", F.inline(stages)).withColumn("due_time", F.expr(f"start + interval {hours} hour"))
+    late = F.coalesce(F.col("done_time") > F.col("due_time"), F.col("due_time") < F.lit(now))
+    return due.where(late).select("order_id", "stage", "due_time", "done_time")
+
+
 def placed_processed_join(placed: DataFrame, processed: DataFrame, within: str = "1 hour",
                           max_lateness: str = "2 days") -> DataFrame:
     """Stream–stream inner join of placed orders with their processing events.

@@ -65,6 +65,9 @@ CASES = {
     "read_table_stream": (streams.read_table_stream_job, ref.READ_TABLE_SNAPSHOT),
     "placed_processed_stream_join": (streams.placed_processed_stream_join, ref.PLACED_PROCESSED_PAIRS),
     "order_status_upsert": (streams.order_status_upsert, ref.ORDER_STATUS),
+    "demand_features": (kept.demand_features, ref.DEMAND_FEATURES),
+    "item_demand_forecast": (reports.item_demand_forecast, ref.ITEM_DEMAND_FORECAST),
+    "stuck_orders_stream": (streams.stuck_orders_stream, ref.STUCK_ORDERS),
     "compact_bronze_table": (kept.compact_bronze_table, ref.COMPACT_BRONZE_TABLE),
     "gold_refresh_from_silver": (kept.gold_refresh_from_silver, ref.GOLD_REFRESH_FROM_SILVER),
     "city_report_history": (kept.city_report_history, ref.CITY_REPORT_HISTORY),
