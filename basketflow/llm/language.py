@@ -28,6 +28,8 @@ BUCKETS = 1 << 15
 GRAMS = (1, 4)
 NOT_LETTERS = r"[^\pL\pM]+"
 UNKNOWN = "und"
+#: Bytes of text labelled at a time; each word takes some hundred bytes of memory then.
+SLICE_BYTES = 2 << 20
 #: Steps between two rescalings of the messages; word weights of at least exp(-30) keep them in range.
 RESCALE = 8
 
@@ -181,7 +183,7 @@ def identify_language(documents: DataFrame, model: LanguageModel, text: str = "t
         languages, emissions, switches = shared.value
         names = pa.array([*languages, UNKNOWN], pa.string())
         k, moves = len(languages), np.exp(switches)
-        for part in slices([pa.record_batch([texts], names=["text"])], "text"):
+        for part in slices([pa.record_batch([texts], names=["text"])], "text", SLICE_BYTES):
             codes, words, starts = _letters(part["text"])
             # Marks alone, as in some symbols, are no word.
             filled = pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)[codes]

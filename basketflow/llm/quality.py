@@ -25,6 +25,8 @@ from basketflow.llm.words import Grams, coded, slices, totals
 
 BUCKETS = 1 << 15
 GRAMS = (3, 5)
+#: Bytes of text scored at a time.
+SLICE_BYTES = 3 << 20
 #: The feature after the hashed ones: a word equal to the one before it.
 REPEAT = BUCKETS
 
@@ -118,7 +120,7 @@ def score_quality(documents: DataFrame, model: QualityModel, text: str = "text",
         weights, bias = shared.value
         for batch in texts:
             found = [np.zeros(0)]
-            for part in slices([pa.record_batch([batch], names=["text"])], "text"):
+            for part in slices([pa.record_batch([batch], names=["text"])], "text", SLICE_BYTES):
                 codes, starts, grams = _features(part["text"])
                 again = _repeats(codes, starts)
                 summed = totals(grams.sums(weights)[codes] + weights[REPEAT] * again, starts)
