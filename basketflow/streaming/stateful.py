@@ -176,7 +176,7 @@ def placed_processed_join(placed: DataFrame, processed: DataFrame, within: str =
 
 
 def dedup_sink(stream: DataFrame, table: str, checkpoint: str, horizon_seconds: int = 600, key: str = "event_id",
-               time_col: str = "ingest_time", lateness_seconds: int = 600, trigger: str = "2 seconds",
+               time_col: str = "ingest_time", lateness_seconds: int = 7_200, trigger: str = "2 seconds",
                available_now: bool = False) -> StreamingQuery:
     """Append a stream to ``table`` without copies: rows whose key was kept at most the horizon before.
 

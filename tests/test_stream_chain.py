@@ -84,7 +84,7 @@ def _dedup(spark, tmp_path, batches, **options):
 def test_deduplication_forgets_old_ids_and_keeps_late_rows(spark, tmp_path):
     batches = [[("a", 0), ("a", 10), ("a", 11), (None, 1)], [("b", 25), ("a", 12)], [("c", 60), ("c", 60)], [("d", 1), ("a", 12), ("c", 55)]]
     # The last batch comes 48 minutes late: its copy of a, forgotten by then, stays, and c is still known.
-    assert _dedup(spark, tmp_path, batches) == [("a", 0), ("a", 11), ("a", 12), ("b", 25), ("c", 60), ("d", 1)]
+    assert _dedup(spark, tmp_path, batches, lateness_seconds=600) == [("a", 0), ("a", 11), ("a", 12), ("b", 25), ("c", 60), ("d", 1)]
     known = {folder: {r.event_id for r in spark.read.parquet(str(tmp_path / "dedup_seen" / folder)).collect()} for folder in "01"}
     assert known == {"0": {"c"}, "1": {"c"}}
 
