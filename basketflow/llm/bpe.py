@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -46,7 +45,13 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], *, key: str = "doc_id"
     With ``decoded``, a column of that name holds the bytes that the ids stand for.
     """
     shared = documents.sparkSession.sparkContext.broadcast(ranks)
-    return encode_chunks(documents, WORD.findall, lambda: partial(_encoder(shared.value).encode_ordinary_batch, num_threads=1), key, text,
+
+    def words() -> Callable[[list[str]], list[list[int]]]:
+        # The library's batch call starts a task for each word, which costs more than encoding it.
+        one = _encoder(shared.value).encode_ordinary
+        return lambda chunks: list(map(one, chunks))
+
+    return encode_chunks(documents, WORD.findall, words, key, text,
                          lambda: _decoder(shared.value), StructField(decoded, BinaryType()) if decoded else None)
 
 
