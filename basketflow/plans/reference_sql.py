@@ -612,3 +612,13 @@ stages AS (
   UNION ALL SELECT order_id, 'delivery', ready + INTERVAL 1 HOUR, delivered FROM orders
 )
 SELECT * FROM stages WHERE due_time < coalesce(done_time, (SELECT max(msg_time) FROM order_messages))"""
+
+MESSAGE_SCHEMA_REPORT = f"""WITH
+found AS (
+  SELECT DISTINCT m.msg_offset, m.topic, m.msg_time, regexp_replace(replace(substr(t.fullkey, 3), '"', ''), '\\[[0-9]+\\]', '[]', 'g') AS path,
+         CASE t.type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer' WHEN 'HUGEINT' THEN 'integer'
+                     WHEN 'DOUBLE' THEN 'number' ELSE lower(t.type) END AS type
+  FROM (SELECT msg_offset, topic, msg_time, {_MSG} AS message FROM order_messages WHERE {_OBJ}) m, json_tree(m.message) t
+  WHERE t.fullkey <> '$'
+)
+SELECT topic, path, type, count(*) AS records, min(msg_time) AS first_time, max(msg_time) AS last_time FROM found GROUP BY ALL"""

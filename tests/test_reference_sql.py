@@ -47,6 +47,7 @@ CASES = {
     "conform_delivered_contract": (messages.conform_delivered_contract, ref.CONFORM_DELIVERED_CONTRACT),
     "lines_per_category_from_messages": (messages.lines_per_category_from_messages,
                                          ref.LINES_PER_CATEGORY_FROM_MESSAGES),
+    "message_schema_report": (messages.message_schema_report, ref.MESSAGE_SCHEMA_REPORT),
     "read_catalog_json": (catalog.read_catalog_json, ref.READ_CATALOG_JSON),
     "catalog_publish": (catalog.catalog_publish, ref.CATALOG_PUBLISH),
     "catalog_price_changes": (catalog.catalog_price_changes, ref.CATALOG_PRICE_CHANGES),
