@@ -115,6 +115,7 @@ def near_duplicates(documents: DataFrame, *, key: str = "doc_id", text: str = "t
     members = kept(roots.union(roots.select(F.col("root").alias("code"), "root").distinct()), "members")
     groups = (members.join(distinct, "code").groupBy("root").agg(F.min("first").alias("component_id"))
               .join(members, "root").select("code", "component_id"))
-    owners = distinct.join(groups, "code", "left").select("code", F.coalesce("component_id", "first").alias("component_id"))
+    # Read from a table, so that the planner can split a text with very many copies over several tasks.
+    owners = kept(distinct.join(groups, "code", "left").select("code", F.coalesce("component_id", "first").alias("component_id")), "owners")
     return codes.join(owners, "code").select(
         key, F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
