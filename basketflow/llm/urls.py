@@ -2,8 +2,9 @@
 
 A list is a table of dated events, each of which lists or unlists a host or a URL prefix. Events
 become validity intervals, and captures join the intervals of their host, its parent domains and
-their path's prefixes that hold at the time of the fetch. Joins are by value, so the planner can
-split a host that has very many captures; the results of repeated captures are worked out once.
+their path's prefixes that hold at the time of the fetch. The intervals are stored before the join by
+value, so that the planner can split a domain that covers very many captures, such as ``com``; the
+results of repeated captures are worked out once.
 
 A capture without URL or time of fetch, or with a URL that has no host, is not blocked. Events
 without value or date are ignored. Of events for one value on one day, listing wins.
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketflow.llm.tables import kept
+
 
 def normalized(url: Column) -> Column:
     """Host in lower case, then the path: no scheme, user, port, query, fragment or closing slash."""
@@ -41,8 +44,9 @@ def validity(events: DataFrame) -> DataFrame:
 def filter_urls(captures: DataFrame, events: DataFrame, *, url: str = "url", fetched: str = "fetched_at") -> DataFrame:
     """Add ``blocked`` and ``entry``, the longest listed value that covered the URL at its fetch."""
     captures = captures.drop("blocked", "entry").withColumn("_url", normalized(F.col(url))).withColumn("_day", F.to_date(fetched))
+    intervals = kept(validity(events), "intervals")
     seen = captures.where("_url <> '' and _day is not null").select("_url", "_day").distinct()
-    hits = (seen.withColumn("value", F.explode(patterns(F.col("_url")))).join(validity(events), "value")
+    hits = (seen.withColumn("value", F.explode(patterns(F.col("_url")))).join(intervals, "value")
             .where("_day >= since and (until is null or _day < until)")
             .groupBy("_url", "_day").agg(F.max_by("value", F.struct(F.length("value"), "value")).alias("entry")))
     return (captures.join(hits, ["_url", "_day"], "left").withColumn("blocked", F.col("entry").isNotNull())
