@@ -3,7 +3,7 @@
 Decoding is permissive: a field whose JSON type differs from the schema's becomes NULL, unknown
 fields are ignored, and a value that is NULL or not a JSON object yields a row whose decoded
 columns are all NULL. One row comes out per message, so nothing is lost between the topic and
-bronze. Payloads are parsed once; string fields are read as variants so that a number or an
+bronze. A payload is first checked to be one whole object; string fields are read as variants so that a number or an
 object sent where text is expected is recognised and set to NULL.
 """
 
@@ -51,14 +51,14 @@ def text_of(v: Column) -> Column:
 
 
 def parsed(raw: DataFrame, schema: T.StructType, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Payloads parsed once with the strict reading schema, as column ``_e``."""
+    """Payloads, if they are whole objects, parsed with the strict reading schema, as column ``_e``."""
     return raw.select(*keep, F.from_json(json_object(json_value(value)), _strict(schema), STRICT).alias("_e"))
 
 
 def decode(raw: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Placed-order messages → event columns (``event_time`` typed as a UTC instant).
 
-    Each payload is parsed once; a field is kept only if its JSON type is the one the wire
+    All fields come from one reading of the payload; a field is kept only if its JSON type is the one the wire
     schema expects. ``items`` keeps each element as its JSON text. ``keep`` carries record
     columns such as ``msg_offset`` through unchanged.
     """

@@ -101,15 +101,17 @@ def trained_model(spark: SparkSession, s: DataFrame) -> tuple[fc.Model, str]:
     return model, path
 
 
-def _trained(spark: SparkSession, source_dir: str):
-    s = series(spark, source_dir).persist()
+def _trained(spark: SparkSession, source_dir: str) -> tuple[DataFrame, fc.Model, str]:
+    """The series, stored so that bronze is validated once and nothing stays cached, and its model."""
+    stored = run_folder(spark, "forecast") + "/series"
+    write_table(series(spark, source_dir), stored)
+    s = read_table(spark, stored)
     model, path = trained_model(spark, s)
     return s, model, path
 
 
 def forecast_train(spark: SparkSession, source_dir: str) -> DataFrame:
-    s, model, _ = _trained(spark, source_dir)
-    s.unpersist()
+    _, model, _ = _trained(spark, source_dir)
     return fc.training_curve(spark, model)
 
 

@@ -73,6 +73,7 @@ def test_training_needs_samples(spark):
 
 
 def test_forecast_jobs_on_small_tables(spark, small_dir):
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
     curve = sorted(jobs.forecast_train(spark, small_dir).collect())
     assert [r.epoch for r in curve] == [0, 10, 20, 30, 40]
     assert all(math.isfinite(r.loss) and r.loss >= 0 for r in curve) and curve[-1].loss < curve[0].loss
@@ -83,6 +84,7 @@ def test_forecast_jobs_on_small_tables(spark, small_dir):
     report = jobs.forecast_report(spark, small_dir).collect()
     assert sorted((r.section, r.step) for r in report) == sorted(
         [("input", i) for i in range(1, 7)] + [("actual", i) for i in range(1, 4)] + [("forecast", i) for i in range(1, 4)])
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
 def test_zone_forecast_has_three_steps_per_zone(spark, small_dir):
