@@ -17,7 +17,7 @@ from basketflow.plans import inputs
 from basketflow.schemas import BRONZE_COLUMNS, EVENT_COLUMNS, MESSAGE_SCHEMA, PROCESSED_COLUMNS, TOPIC_PLACED, TOPIC_PROCESSED
 from basketflow.session import run_folder
 from basketflow.sources.messages import read_topic, read_topic_stream
-from basketflow.sources.sinks import run_chain, run_to_end, write_stream
+from basketflow.sources.sinks import print_rows, run_chain, run_to_end, write_stream
 from basketflow.sources.tables import read_table, read_table_stream
 from basketflow.streaming import ingest, stateful
 from basketflow.streaming.ingest import Layout
@@ -86,9 +86,7 @@ def sink_stream_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     def show_batch(batch: DataFrame, batch_id: int) -> None:
         path = f"{shown}/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(path)
-        # One partition at a time reaches the driver.
-        for row in spark.read.schema(batch.schema).parquet(path).toLocalIterator():
-            print(*row, sep=" | ")
+        print_rows(spark.read.schema(batch.schema).parquet(path))
 
     events = ingest.placed_stream(spark, inputs.messages_path(source_dir))
     q = (events.writeStream.option("checkpointLocation", lay.checkpoint("preview"))

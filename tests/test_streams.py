@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from basketflow.operators.decode import decode
@@ -12,7 +13,7 @@ from basketflow.operators.silver import to_silver
 from basketflow.plans import inputs, streams
 from basketflow.schemas import BRONZE_COLUMNS, EVENT_COLUMNS
 from basketflow.session import run_folder
-from basketflow.sources.sinks import run_to_end, write_stream
+from basketflow.sources.sinks import print_rows, run_to_end, write_stream
 from basketflow.sources.tables import read_table, read_table_stream
 from basketflow.streaming.ingest import Layout
 from basketflow.streaming.stateful import dedup_sink
@@ -173,3 +174,27 @@ def test_stream_dedup_ignores_the_session_zone(spark, small_dir):
     pdf = pd.DataFrame([(r.event_id, pd.Timestamp(r.us, unit="us")) for r in rows], columns=["event_id", "ingest_time"])
     want = sorted((k, int(t.value // 1000)) for k, t in brute_force_dedup(pdf, dt.timedelta(minutes=10)))
     assert got == want
+
+
+def test_rows_are_printed_in_full_by_the_tasks_that_hold_them(spark, tmp_path):
+    log = str(tmp_path / "printed")
+
+    def to_file(line: str, flush: bool) -> None:
+        with open(log, "a") as file:
+            print(TaskContext.get() is not None, line, file=file, flush=flush)
+
+    rows = spark.range(5).select("id", F.repeat(F.lit("x"), 300).alias("long"), F.lit(None).cast("string").alias("none"))
+    print_rows(rows.repartition(3), to_file)
+    with open(log) as file:
+        assert sorted(file.read().splitlines()) == [f"True {i} | {'x' * 300} | None" for i in range(5)]
+
+
+def test_stream_preview_sends_no_rows_to_the_driver(spark, sf_dir, monkeypatch):
+    def refuse(*_args, **_options):
+        raise AssertionError("rows were sent to the driver")
+
+    with monkeypatch.context() as patched:
+        for name in ("collect", "toLocalIterator", "toPandas", "toArrow"):
+            patched.setattr(type(spark.range(1)), name, refuse)
+        shown = streams.sink_stream_preview(spark, sf_dir)
+    assert shown.count() == inputs.placed_events(spark, sf_dir).count()
