@@ -1,8 +1,8 @@
 """Demand forecasting on Spark: distributed training, scoring and forecasts of the LSTM.
 
 Samples stay distributed. Each training step is one Spark job: every partition computes the
-summed loss and gradient of its samples (per model), Spark returns one small row per partition
-and model, and the driver takes the Adam step. The driver only ever holds parameters, never
+summed loss and gradient of its samples (per model), Spark adds them up to one small row per
+model, and the driver takes the Adam step. The driver only ever holds parameters, never
 samples. Several models (for example one per backtest origin) train in the same jobs.
 """
 
@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +28,7 @@ REPORT_EVERY = 10
 SAMPLES_PER_PARTITION = 1024
 
 _GRAD_SCHEMA = T.StructType([
+    T.StructField("part", T.LongType()),
     T.StructField("model", T.LongType()),
     T.StructField("n", T.LongType()),
     T.StructField("loss", T.DoubleType()),
@@ -74,6 +76,41 @@ def prepare_samples(samples: DataFrame, model_col: str | None = None) -> DataFra
     return df.repartition(parts).checkpoint(eager=True).persist()
 
 
+def gradients(samples: DataFrame, thetas: dict[int, np.ndarray], hidden: int = HIDDEN) -> DataFrame:
+    """One row per model: its number of samples, summed loss and summed gradient at the given parameters."""
+    # The current parameters travel with the task closure (one small copy per task).
+    current = {k: v.astype(np.float32) for k, v in thetas.items()}
+
+    def of_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict[int, list] = {}
+        for pdf in batches:
+            for key, rows in pdf.groupby("model"):
+                x, y = _matrix(rows["x"], LOOKBACK), _matrix(rows["y"], HORIZON)
+                loss, g = lstm.loss_and_grad(current[int(key)], x, y, hidden)
+                if int(key) in acc:
+                    a = acc[int(key)]
+                    a[0] += len(rows)
+                    a[1] += loss
+                    a[2] += g
+                else:
+                    acc[int(key)] = [len(rows), loss, g]
+        # Gradients travel as raw float64 bytes: one small binary value per model and partition.
+        yield pd.DataFrame({"part": TaskContext.get().partitionId(), "model": list(acc), "n": [a[0] for a in acc.values()],
+                            "loss": [a[1] for a in acc.values()],
+                            "grad": [a[2].astype(np.float64).tobytes() for a in acc.values()]})
+
+    def total(parts: pd.DataFrame) -> pd.DataFrame:
+        # A fixed order, so that a repeated training gives the same model.
+        parts = parts.sort_values("part")
+        grad = sum(np.frombuffer(g, dtype=np.float64) for g in parts["grad"])
+        return pd.DataFrame({"part": [0], "model": parts["model"].iloc[:1].to_list(), "n": [parts["n"].sum()],
+                             "loss": [sum(parts["loss"])], "grad": [grad.tobytes()]})
+
+    found = samples.mapInPandas(of_part, _GRAD_SCHEMA)
+    # Added up by Spark, what the driver gets doesn't grow with the number of partitions.
+    return found if samples.rdd.getNumPartitions() == 1 else found.groupBy("model").applyInPandas(total, _GRAD_SCHEMA)
+
+
 def fit_many(samples: DataFrame, hidden: int = HIDDEN, epochs: int = EPOCHS, lr: float = LEARNING_RATE,
              seed: int = 7) -> dict[int, Model]:
     """Train one model per value of ``model`` in prepared samples; full-batch Adam."""
@@ -82,38 +119,10 @@ def fit_many(samples: DataFrame, hidden: int = HIDDEN, epochs: int = EPOCHS, lr:
     opts = {k: lstm.Adam(lr=lr) for k in keys}
     history: dict[int, list[tuple[int, float]]] = {k: [] for k in keys}
     for epoch in range(epochs):
-        # The current parameters travel with the task closure (one small copy per task).
-        current = {k: v.astype(np.float32) for k, v in thetas.items()}
-
-        def grads(batches: Iterator[pd.DataFrame], params=current) -> Iterator[pd.DataFrame]:
-            acc: dict[int, list] = {}
-            for pdf in batches:
-                for key, part in pdf.groupby("model"):
-                    x, y = _matrix(part["x"], LOOKBACK), _matrix(part["y"], HORIZON)
-                    loss, g = lstm.loss_and_grad(params[int(key)], x, y, hidden)
-                    if int(key) in acc:
-                        a = acc[int(key)]
-                        a[0] += len(part)
-                        a[1] += loss
-                        a[2] += g
-                    else:
-                        acc[int(key)] = [len(part), loss, g]
-            # Gradients travel as raw float64 bytes: one small binary value per model and partition.
-            yield pd.DataFrame({"model": list(acc), "n": [a[0] for a in acc.values()],
-                                "loss": [a[1] for a in acc.values()],
-                                "grad": [a[2].astype(np.float64).tobytes() for a in acc.values()]})
-
-        rows = samples.mapInPandas(grads, _GRAD_SCHEMA).collect()
-        totals: dict[int, list] = {}
-        for r in rows:
-            t = totals.setdefault(r["model"], [0, 0.0, np.zeros_like(thetas[r["model"]])])
-            t[0] += r["n"]
-            t[1] += r["loss"]
-            t[2] += np.frombuffer(r["grad"], dtype=np.float64)
-        for k, (n, loss, g) in totals.items():
-            denom = n * HORIZON
-            history[k].append((epoch, loss / denom))
-            thetas[k] = opts[k].step(thetas[k], g / denom)
+        for r in gradients(samples, thetas, hidden).collect():
+            k, denom = r["model"], r["n"] * HORIZON
+            history[k].append((epoch, r["loss"] / denom))
+            thetas[k] = opts[k].step(thetas[k], np.frombuffer(r["grad"], dtype=np.float64) / denom)
     return {k: Model(thetas[k], hidden, HORIZON, history[k]) for k in keys}
 
 

@@ -98,3 +98,16 @@ def test_backtest_scores_each_origin(spark, small_dir):
     out = jobs.forecast_backtest(spark, small_dir).collect()
     assert len(out) == 9 and all(math.isfinite(r.abs_error) and math.isfinite(r.naive_abs_error) for r in out)
     assert all(r.time > r.origin_time for r in out)
+
+
+def test_a_training_step_returns_one_row_per_model_from_any_number_of_partitions(spark):
+    samples = spark.range(40).select((F.col("id") % 2).alias("model"), F.transform(F.sequence(F.lit(1), F.lit(6)), lambda i: (i + F.col("id")) / 9.0).alias("x"),
+                                     F.array(*[F.col("id") / 7.0] * 3).alias("y"))
+    thetas = {k: lstm.init_params(8, 3, k) for k in (0, 1)}
+    whole, parts = ({r["model"]: r for r in rows} for rows in (
+        fc.gradients(samples.coalesce(1), thetas, 8).collect(), fc.gradients(samples.repartition(5), thetas, 8).collect()))
+    assert fc.gradients(samples.repartition(5), thetas, 8).count() == 2
+    for k in (0, 1):
+        assert whole[k]["n"] == parts[k]["n"] == 20
+        assert math.isclose(whole[k]["loss"], parts[k]["loss"], rel_tol=1e-5)
+        assert np.allclose(np.frombuffer(whole[k]["grad"]), np.frombuffer(parts[k]["grad"]), rtol=1e-3, atol=1e-4)
