@@ -124,17 +124,20 @@ def _phrases(paths: DataFrame, least: int) -> DataFrame:
     edges = (paths.select("weight", "words", F.explode(F.sequence(F.lit(0), F.size("words") - LONGEST)).alias("i"))
              .where(f"{word(1)} > 0")
              .selectExpr(f"if({word(0)} & {word(1)} & {COMMON_BIT} > 0, 1 + {word(2)} % {PARTS}, 0) as part",
-                         f"shiftleft(cast({word(0)} as bigint), 32) + {word(1)} as a", f"{word(2)} as c", f"{word(3)} as d", "weight"))
-    # Dealt like this, edges, their first three words and most first two are added up without another exchange. The
-    # conditions below look at sums only, so they stay above the exchange, which is then made once for all lengths.
-    fours = edges.repartition("part", "a").groupBy("part", "a", "c", "d").agg(F.sum("weight").alias("n"))
-    threes = fours.groupBy("part", "a", "c").agg(F.sum("n").alias("n"))
-    twos = threes.groupBy("part", "a").agg(F.sum("n").alias("n"))
+                         f"shiftleft(cast({word(0)} as bigint), 32) + {word(1)} as a",
+                         f"shiftleft(cast({word(2)} as bigint), 32) + {word(3)} as b", "weight"))
+    # Dealt like this, edges, their first three words and most first two are added up without another exchange. Each
+    # length is added up from the edges themselves, since shorter phrases make far fewer groups. All of them read the
+    # column b, also where any value will do, so that the exchange is the same and made once for all lengths.
+    edges = edges.repartition("part", "a")
+    fours = edges.groupBy("part", "a", "b").agg(F.sum("weight").alias("n"))
+    threes = edges.groupBy("part", "a", F.expr("shiftright(b, 32)").alias("c")).agg(F.sum("weight").alias("n"))
+    twos = edges.groupBy("part", "a").agg(F.sum(F.expr("if(b >= 0, weight, 0)")).alias("n"))
     common = twos.where("if(part > 0, n, 0) > 0").groupBy("a").agg(F.sum("n").alias("n"))
     return (twos.where(f"if(part = 0, n, 0) >= {least}").selectExpr("a", "0L as b", "n")
             .unionByName(common.where(F.col("n") >= least).selectExpr("a", "0L as b", "n"))
-            .unionByName(threes.where(f"if(c > 0, n, 0) >= {least}").selectExpr("a", "shiftleft(cast(c as bigint), 32) as b", "n"))
-            .unionByName(fours.where(f"if(d > 0, n, 0) >= {least}").selectExpr("a", "shiftleft(cast(c as bigint), 32) + d as b", "n")))
+            .unionByName(threes.where(f"if(c > 0, n, 0) >= {least}").selectExpr("a", "shiftleft(c, 32) as b", "n"))
+            .unionByName(fours.where(f"if(b & 4294967295 > 0, n, 0) >= {least}").selectExpr("a", "b", "n")))
 
 
 def collocations(documents: DataFrame, *, least: int = 30, top: int = 2_000, covered: int = 80) -> DataFrame:

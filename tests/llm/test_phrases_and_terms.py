@@ -86,6 +86,13 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch, block_bytes, commo
     assert sorted(map(tuple, found.collect())) == plain_collocations(rows, 6, 40)
 
 
+def test_runs_of_four_words_are_added_up_once(spark, capsys):
+    paths = spark.createDataFrame([(1, [1, 2, 3, 4, 0])], "weight long, words array<int>")
+    phrases._phrases(paths, 1).explain("formatted")
+    fours = re.findall(r"HashAggregate\n.*\nKeys \[3\]: \[part#\d+, a#\d+L?, b#\d+L?\]", capsys.readouterr().out)
+    assert 1 <= len(fours) <= 2
+
+
 def test_no_text_gives_no_phrases(spark):
     rows = [(1, None, None, None), (2, " . ", "en", "s")]
     assert phrases.collocations(spark.createDataFrame(rows, SCHEMA)).count() == 0
