@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from basketflow.llm import licenses, mixing, pages, search, urls
@@ -36,6 +37,26 @@ def test_search_matches_brute_force(spark):
     assert [found[0][r][0] for r in (1, 2, 3)] == [0, 440, 441]
 
 
+def test_queries_scored_together_find_what_each_finds_alone():
+    rng = np.random.default_rng(5)
+    # Half of the words are frequent enough for the matrix product; the last 500 documents are copies of one.
+    held = rng.random((1500, 120)) < np.where(np.arange(120) % 2, 0.3, 0.01)
+    held[1000:] = held[0]
+    doc, term = np.nonzero(held)
+    shard = search.Shard(np.arange(1500)[::-1] * 7, term.astype(np.int64), np.ones(len(term), np.int32), held.sum(1), 18.0)
+    rarity = np.linspace(1, 9, 120).astype(np.float32)
+    query, asked = np.nonzero(held[990:1010])
+    found = search.Shard.best(shard, query, asked, rarity[asked], 20, 10)
+    weights = np.zeros(held.shape)
+    weights[doc, term] = 2.2 / (1 + 1.2 * (0.25 + 0.75 * held.sum(1)[doc] / 18.0))
+    scores = np.round((held[990:1010] * rarity.astype(float)) @ weights.T, 4)
+    for i in range(20):
+        best = np.lexsort((shard.keys, -scores[i]))[:10]
+        assert np.allclose(found[2][found[0] == i], scores[i, best], atol=2e-4)
+    # Equal scores rank by smaller key.
+    assert found[1][found[0] == 15].tolist() == [i * 7 for i in range(10)]
+
+
 def test_licence_rules_and_places(spark):
     rules = licenses.signature_rules()
     assert not [(a, b) for a in rules for b in rules if a != b and b.startswith(a)]
